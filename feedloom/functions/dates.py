@@ -84,27 +84,46 @@ def _instant(year, month, day, hour, minute, second, offset) -> Column:
     return F.when(ok & (secs >= _MIN_SECS) & (secs < _MAX_SECS), secs)
 
 
+def _bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and hand it to ``fn`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def parse_feed_date(raw: Column, accept_iso: bool = True) -> Column:
-    """Parse one raw date string to a struct ``(date_iso STRING, published_at TIMESTAMP)``."""
+    """Parse one raw date string to a struct ``(date_iso STRING, published_at TIMESTAMP)``.
+
+    Each pattern is matched once per row; the fields are then bound as lambda
+    variables so the arithmetic does not repeat the regular expressions.
+    """
     s = F.lower(raw)
-    rfc = [F.regexp_extract(s, _RFC, i) for i in range(1, 9)]
-    asc = [F.regexp_extract(s, _ASC, i) for i in range(1, 8)]
-    rfc_zone = F.when(rfc[6] != "", rfc[6]).otherwise(rfc[7])
-    rfc_secs = _instant(rfc[2], _map_lookup(MONTHS, rfc[1]), rfc[0], rfc[3], rfc[4],
-                        F.nullif(rfc[5], F.lit("")), _zone_offset(rfc_zone))
-    asc_secs = _instant(asc[5], _map_lookup(MONTHS, asc[0]), asc[1], asc[2], asc[3],
-                        F.nullif(asc[4], F.lit("")), _zone_offset(asc[6]))
-    secs = F.when(s.rlike(_RFC), rfc_secs).when(s.rlike(_ASC), asc_secs)
+    fields = [s.rlike(_RFC).alias("is_rfc"), s.rlike(_ASC).alias("is_asc")]
+    fields += [F.regexp_extract(s, _RFC, i).alias(f"r{i}") for i in range(1, 9)]
+    fields += [F.regexp_extract(s, _ASC, i).alias(f"a{i}") for i in range(1, 8)]
     if accept_iso:
-        iso = [F.regexp_extract(s, _ISO, i) for i in range(1, 8)]
-        z = iso[6]
-        iso_offset = (F.when((z == "") | (z == "z"), F.lit(0))
-                      .otherwise(_numeric_offset(F.rpad(F.regexp_replace(z, ":", ""), 5, "0"))))
-        iso_secs = _instant(iso[0], iso[1].cast("int"), iso[2], iso[3], iso[4],
-                            F.nullif(iso[5], F.lit("")), iso_offset)
-        secs = secs.when(s.rlike(_ISO), iso_secs)
-    return F.struct(iso_from_seconds(secs).alias("date_iso"),
-                    F.timestamp_seconds(secs).alias("published_at"))
+        fields += [s.rlike(_ISO).alias("is_iso")]
+        fields += [F.regexp_extract(s, _ISO, i).alias(f"i{i}") for i in range(1, 8)]
+
+    def seconds(g: Column) -> Column:
+        rfc_zone = F.when(g["r7"] != "", g["r7"]).otherwise(g["r8"])
+        rfc_secs = _instant(g["r3"], _map_lookup(MONTHS, g["r2"]), g["r1"], g["r4"], g["r5"],
+                            F.nullif(g["r6"], F.lit("")), _zone_offset(rfc_zone))
+        asc_secs = _instant(g["a6"], _map_lookup(MONTHS, g["a1"]), g["a2"], g["a3"], g["a4"],
+                            F.nullif(g["a5"], F.lit("")), _zone_offset(g["a7"]))
+        secs = F.when(g["is_rfc"], rfc_secs).when(g["is_asc"], asc_secs)
+        if accept_iso:
+            z = g["i7"]
+            iso_offset = (F.when((z == "") | (z == "z"), F.lit(0))
+                          .otherwise(_numeric_offset(F.rpad(F.regexp_replace(z, ":", ""), 5, "0"))))
+            iso_secs = _instant(g["i1"], g["i2"].cast("int"), g["i3"], g["i4"], g["i5"],
+                                F.nullif(g["i6"], F.lit("")), iso_offset)
+            secs = secs.when(g["is_iso"], iso_secs)
+        return secs
+
+    def result(secs: Column) -> Column:
+        return F.struct(iso_from_seconds(secs).alias("date_iso"),
+                        F.timestamp_seconds(secs).alias("published_at"))
+
+    return _bind(_bind(F.struct(*fields), seconds), result)
 
 
 def iso_from_seconds(secs: Column) -> Column:

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip_ws
+from feedloom.operators.topics import bind
 
 NUM_FEATURES = 1 << 16
 
 
 def tokens(text: Column) -> Column:
     """Character trigrams of ' text ' (lower-cased) plus 'w:'-prefixed words."""
-    s = F.concat(F.lit(" "), F.lower(strip_ws(text)), F.lit(" "))
-    grams = F.when(F.length(s) >= 3, F.transform(F.sequence(F.lit(1), F.length(s) - 2),
-                                                 lambda i: F.substring(s, i, 3)))
+    padded = F.concat(F.lit(" "), F.lower(strip_ws(text)), F.lit(" "))
+    grams = F.when(F.length(padded) >= 3, bind(padded, lambda s: F.transform(
+        F.sequence(F.lit(1), F.length(s) - 2), lambda i: F.substring(s, i, 3))))
     ws = F.transform(F.split(F.lower(strip_ws(text)), r"[^\p{L}\p{N}]+"),
                      lambda w: F.concat(F.lit("w:"), w))
     return F.concat(F.coalesce(grams, F.array().cast("array<string>")),

@@ -27,6 +27,15 @@ def sentences(text: Column) -> Column:
     return F.filter(stripped, lambda s: s != "")
 
 
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn`` as a lambda variable.
+
+    Higher-order functions re-evaluate any non-variable argument on every
+    lambda call; binding keeps per-row work linear.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def summarize(window: DataFrame, k: int = 3, prefix: int = 2000) -> DataFrame:
     """Extractive summary of each article (after Luhn).
 
@@ -35,27 +44,28 @@ def summarize(window: DataFrame, k: int = 3, prefix: int = 2000) -> DataFrame:
     by position) are joined in text order.
     """
     text = F.substring(F.col("content"), 1, prefix)
-    ws = words(text)
-    freq = F.map_from_entries(F.transform(
-        F.array_distinct(ws), lambda w: F.struct(w, F.size(F.filter(ws, lambda x: x == w)))))
-    sents = sentences(text)
 
-    def score(s: Column) -> Column:
+    def frequencies(ws: Column) -> Column:
+        return F.map_from_entries(F.transform(
+            F.array_distinct(ws), lambda w: F.struct(w, F.size(F.filter(ws, lambda x: x == w)))))
+
+    def score(s: Column, freq: Column) -> Column:
         sw = F.regexp_extract_all(F.lower(s), F.lit(WORD), 0)
-        total = F.aggregate(sw, F.lit(0).cast("long"),
-                            lambda acc, w: acc + F.element_at(F.col("_freq"), w))
-        return F.when(F.size(sw) == 0, F.lit(0.0)).otherwise(F.round(total / F.size(sw), 6))
-
-    ranked = F.transform(F.col("_sents"),
-                         lambda s, i: F.struct((-score(s)).alias("neg"), i.alias("i"),
-                                               s.alias("s")))
-    best = F.slice(F.sort_array(F.col("_ranked")), 1, k)
-    in_order = F.sort_array(F.transform(best, lambda r: F.struct(r["i"].alias("i"),
-                                                                 r["s"].alias("s"))))
-    return (window.withColumn("_freq", freq).withColumn("_sents", sents)
-            .withColumn("_ranked", ranked)
-            .withColumn("summary", F.array_join(F.transform(in_order, lambda r: r["s"]), " "))
-            .drop("_freq", "_sents", "_ranked"))
+        return bind(sw, lambda b: F.when(F.size(b) == 0, F.lit(0.0)).otherwise(F.round(
+            F.aggregate(b, F.lit(0).cast("long"), lambda acc, w: acc + F.element_at(freq, w))
+            / F.size(b), 6)))
+
+    def pick(parts: Column) -> Column:
+        freq, sents = parts["freq"], parts["sents"]
+        ranked = F.transform(sents, lambda s, i: F.struct((-score(s, freq)).alias("neg"),
+                                                          i.alias("i"), s.alias("s")))
+        best = F.slice(F.sort_array(ranked), 1, k)
+        in_order = F.sort_array(F.transform(best, lambda r: F.struct(r["i"].alias("i"),
+                                                                     r["s"].alias("s"))))
+        return F.array_join(F.transform(in_order, lambda r: r["s"]), " ")
+
+    parts = F.struct(bind(words(text), frequencies).alias("freq"), sentences(text).alias("sents"))
+    return window.withColumn("summary", bind(parts, pick))
 
 
 def tfidf(docs: DataFrame, max_df: float = 0.5) -> DataFrame:
@@ -120,7 +130,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     shared_dir(spark)
     both = (edges.select("universe", F.col("a").alias("src"), F.col("b").alias("dst"))
-            .union(edges.select("universe", F.col("b").alias("src"), F.col("a").alias("dst"))))
+            .union(edges.select("universe", F.col("b").alias("src"), F.col("a").alias("dst")))
+            .checkpoint())
     labels = nodes.select("universe", "article_key", F.col("article_key").alias("label"))
     for _ in range(max_rounds):
         nbr = (both.join(labels.withColumnRenamed("article_key", "dst"), ["universe", "dst"])

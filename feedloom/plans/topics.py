@@ -93,7 +93,7 @@ class TopicRefresh:
         for name, df in tables.items():
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("universe", "as_of").parquet(f"{store}/{name}"))
-        (spark.range(1).select(stamp).write.mode("overwrite")
+        (spark.range(1).select(stamp, F.lit(True).alias("done")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
          .parquet(f"{store}/refreshes"))
         return read_clusters(spark, store).filter(F.col("as_of") == F.lit(self.as_of).cast("timestamp"))
