@@ -98,29 +98,31 @@ def merge_feed_state(state: DataFrame, fetches: DataFrame) -> DataFrame:
 def state_timeline(state: DataFrame, fetches: DataFrame) -> DataFrame:
     """State before and after every run, one row per (universe, run_id, url).
 
-    Runs are the run_id values of ``fetches`` per universe, in order. Columns
-    ``etag``/``modified`` hold the state after the run; ``before_etag``/
-    ``before_modified`` the state before it (the saved state for the first
-    run). Rows exist only once a URL is known.
+    The state after run R applies, in fetch order, every response of the runs
+    up to R; the state before R those of the earlier runs (the saved state for
+    the first run). Per URL and run only the latest response matters, and a
+    running maximum over runs picks the latest one up to each run, so a late
+    row of an earlier run still loses to a newer response. Rows exist only
+    once a URL is known.
     """
     runs = fetches.select("universe", "run_id").distinct()
     per_run = (validator_updates(fetches).groupBy("universe", "url", "run_id")
-               .agg(F.max(F.struct("fetched_at", "fetch_id", "etag", "modified")).alias("u"))
-               .select("universe", "url", "run_id",
-                       F.struct(F.col("u.etag").alias("etag"),
-                                F.col("u.modified").alias("modified")).alias("upd")))
-    init = state.select("universe", "url",
-                        F.struct("etag", "modified").alias("init"))
+               .agg(F.max(F.struct("fetched_at", "fetch_id", "etag", "modified")).alias("upd")))
+    init = state.select("universe", "url", F.struct("etag", "modified").alias("init"))
     urls = per_run.select("universe", "url").union(init.select("universe", "url")).distinct()
     grid = (urls.join(runs, "universe")
             .join(per_run, ["universe", "url", "run_id"], "left")
             .join(init, ["universe", "url"], "left"))
     order = Window.partitionBy("universe", "url").orderBy("run_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after_s = F.coalesce(F.last("upd", ignorenulls=True).over(upto), F.col("init"))
-    before_s = F.coalesce(F.last("upd", ignorenulls=True).over(before), F.col("init"))
-    out = (grid.withColumn("after", after_s).withColumn("before", before_s)
+    upto = F.max("upd").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = F.max("upd").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def pair(latest):
+        return F.when(latest.isNotNull(), F.struct(latest["etag"].alias("etag"),
+                                                   latest["modified"].alias("modified")))
+
+    out = (grid.withColumn("after", F.coalesce(pair(upto), F.col("init")))
+           .withColumn("before", F.coalesce(pair(earlier), F.col("init")))
            .filter(F.col("after").isNotNull()))
     return out.select("universe", "run_id", "url",
                       F.col("after.etag").alias("etag"), F.col("after.modified").alias("modified"),
