@@ -10,4 +10,13 @@ Catalyst. Python runs inside tasks only where Spark has no built-in equivalent:
 HTML entity decoding, XML parsing of feed documents and fetching.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers may start in a directory where this package is not
+# importable; ship the package's functions with each task instead of
+# referring to them by module name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

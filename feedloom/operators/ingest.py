@@ -39,9 +39,12 @@ def build_articles(prepared: DataFrame, max_chars: int = 5000) -> DataFrame:
     """One article per (universe, run_id, article_key): the first surviving entry.
 
     The choice is an aggregate (minimum by order struct), so a key repeated by
-    many feeds is reduced map-side before the shuffle.
+    many feeds is reduced map-side before the shuffle. The gate is applied
+    inside the aggregate rather than as a filter, so the cleaned body is
+    computed once per entry instead of once for the filter and again for the
+    output.
     """
-    cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
+    passed = F.col("disposition").isin("kept", "truncated")
     content = (F.when(F.col("disposition") == "truncated",
                       E.truncated(F.col("content_text"), max_chars))
                .otherwise(F.col("content_text")))
@@ -51,20 +54,21 @@ def build_articles(prepared: DataFrame, max_chars: int = 5000) -> DataFrame:
         E.authors_text(F.col("authors"), F.col("author")).alias("authors"),
         "feed_source", E.resolved_link(F.col("link"), F.col("guid")).alias("link"),
         "published_at", "fetched_at")
-    firsts = (cand.groupBy("universe", "run_id", "article_key")
-                  .agg(F.min(payload).alias("a")))
+    firsts = (prepared.groupBy("universe", "run_id", "article_key")
+              .agg(F.min(F.when(passed, payload)).alias("a"))
+              .filter(F.col("a").isNotNull()))
     return firsts.select("universe", "run_id", "article_key",
                          *[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS[3:]])
 
 
 def item_counters(prepared: DataFrame) -> DataFrame:
     """Entry counters per (universe, run_id)."""
-    cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
-    keys = (cand.groupBy("universe", "run_id", "article_key")
-                .agg(F.count("*").alias("copies")))
+    passed = F.col("disposition").isin("kept", "truncated")
+    keys = (prepared.groupBy("universe", "run_id", "article_key")
+                    .agg(F.count_if(passed).alias("copies")))
     kept = (keys.groupBy("universe", "run_id")
-                .agg(F.count("*").alias("items_kept"),
-                     F.sum(F.col("copies") - 1).alias("items_duplicate")))
+                .agg(F.count_if(F.col("copies") > 0).alias("items_kept"),
+                     F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("items_duplicate")))
     gate = (prepared.groupBy("universe", "run_id")
                     .agg(F.count("*").alias("items_total"),
                          F.count_if(F.col("disposition") == "empty").alias("items_skip_empty"),
