@@ -8,7 +8,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import WS
@@ -89,41 +89,90 @@ def _bind(value: Column, fn) -> Column:
     return F.element_at(F.transform(F.array(value), fn), 1)
 
 
+def _date_fields(s: Column, accept_iso: bool) -> dict:
+    """Match flags and capture groups of each date pattern, by field name."""
+    fields = {"is_rfc": s.rlike(_RFC), "is_asc": s.rlike(_ASC)}
+    fields.update({f"r{i}": F.regexp_extract(s, _RFC, i) for i in range(1, 9)})
+    fields.update({f"a{i}": F.regexp_extract(s, _ASC, i) for i in range(1, 8)})
+    if accept_iso:
+        fields["is_iso"] = s.rlike(_ISO)
+        fields.update({f"i{i}": F.regexp_extract(s, _ISO, i) for i in range(1, 8)})
+    return fields
+
+
+def _date_parts(g, accept_iso: bool) -> dict:
+    """Raw date and time fields of the first pattern that matched; ``g(name)`` gives a field.
+
+    Mail-style dates come first, then the asctime form, then ISO 8601.
+    """
+    def pick(rfc: Column, asc: Column, iso: Column | None) -> Column:
+        out = F.when(g("is_rfc"), rfc).when(g("is_asc"), asc)
+        return out.when(g("is_iso"), iso) if accept_iso else out
+
+    rfc_zone = F.when(g("r7") != "", g("r7")).otherwise(g("r8"))
+    iso_offset = None
+    if accept_iso:
+        z = g("i7")
+        iso_offset = (F.when((z == "") | (z == "z"), F.lit(0))
+                      .otherwise(_numeric_offset(F.rpad(F.regexp_replace(z, ":", ""), 5, "0"))))
+    return {
+        "year": pick(g("r3"), g("a6"), g("i1") if accept_iso else None),
+        "month": pick(_map_lookup(MONTHS, g("r2")), _map_lookup(MONTHS, g("a1")),
+                      g("i2").cast("int") if accept_iso else None),
+        "day": pick(g("r1"), g("a2"), g("i3") if accept_iso else None),
+        "hour": pick(g("r4"), g("a3"), g("i4") if accept_iso else None),
+        "minute": pick(g("r5"), g("a4"), g("i5") if accept_iso else None),
+        "second": pick(F.nullif(g("r6"), F.lit("")), F.nullif(g("a5"), F.lit("")),
+                       F.nullif(g("i6"), F.lit("")) if accept_iso else None),
+        "offset": pick(_zone_offset(rfc_zone), _zone_offset(g("a7")), iso_offset),
+    }
+
+
+def _parts_seconds(p) -> Column:
+    """Epoch seconds from the fields of :func:`_date_parts`; ``p(name)`` gives a field."""
+    return _instant(p("year"), p("month"), p("day"), p("hour"), p("minute"), p("second"),
+                    p("offset"))
+
+
 def parse_feed_date(raw: Column, accept_iso: bool = True) -> Column:
     """Parse one raw date string to a struct ``(date_iso STRING, published_at TIMESTAMP)``.
 
-    Each pattern is matched once per row; the fields are then bound as lambda
-    variables so the arithmetic does not repeat the regular expressions.
+    A self-contained column for ad-hoc use. Lambda variables keep each pattern
+    matched once per row, but Spark evaluates higher-order functions outside
+    generated code, so DataFrame pipelines use :func:`with_feed_date`, which
+    computes the same result in whole-stage code.
     """
-    s = F.lower(raw)
-    fields = [s.rlike(_RFC).alias("is_rfc"), s.rlike(_ASC).alias("is_asc")]
-    fields += [F.regexp_extract(s, _RFC, i).alias(f"r{i}") for i in range(1, 9)]
-    fields += [F.regexp_extract(s, _ASC, i).alias(f"a{i}") for i in range(1, 8)]
-    if accept_iso:
-        fields += [s.rlike(_ISO).alias("is_iso")]
-        fields += [F.regexp_extract(s, _ISO, i).alias(f"i{i}") for i in range(1, 8)]
-
-    def seconds(g: Column) -> Column:
-        rfc_zone = F.when(g["r7"] != "", g["r7"]).otherwise(g["r8"])
-        rfc_secs = _instant(g["r3"], _map_lookup(MONTHS, g["r2"]), g["r1"], g["r4"], g["r5"],
-                            F.nullif(g["r6"], F.lit("")), _zone_offset(rfc_zone))
-        asc_secs = _instant(g["a6"], _map_lookup(MONTHS, g["a1"]), g["a2"], g["a3"], g["a4"],
-                            F.nullif(g["a5"], F.lit("")), _zone_offset(g["a7"]))
-        secs = F.when(g["is_rfc"], rfc_secs).when(g["is_asc"], asc_secs)
-        if accept_iso:
-            z = g["i7"]
-            iso_offset = (F.when((z == "") | (z == "z"), F.lit(0))
-                          .otherwise(_numeric_offset(F.rpad(F.regexp_replace(z, ":", ""), 5, "0"))))
-            iso_secs = _instant(g["i1"], g["i2"].cast("int"), g["i3"], g["i4"], g["i5"],
-                                F.nullif(g["i6"], F.lit("")), iso_offset)
-            secs = secs.when(g["is_iso"], iso_secs)
-        return secs
+    fields = [c.alias(n) for n, c in _date_fields(F.lower(raw), accept_iso).items()]
+
+    def parts(g: Column) -> Column:
+        return F.struct(*[c.alias(n) for n, c in _date_parts(lambda n: g[n], accept_iso).items()])
 
     def result(secs: Column) -> Column:
         return F.struct(iso_from_seconds(secs).alias("date_iso"),
                         F.timestamp_seconds(secs).alias("published_at"))
 
-    return _bind(_bind(F.struct(*fields), seconds), result)
+    secs = _bind(_bind(F.struct(*fields), parts), lambda p: _parts_seconds(lambda n: p[n]))
+    return _bind(secs, result)
+
+
+def with_feed_date(df: DataFrame, raw: Column, accept_iso: bool = True,
+                   iso_col: str = "date_iso", ts_col: str = "published_at") -> DataFrame:
+    """Add the parsed date of ``raw`` as ``iso_col`` (string) and ``ts_col`` (timestamp).
+
+    Same result as :func:`parse_feed_date`. Match flags and groups, then the
+    chosen fields, then the instant are separate columns, so the optimizer keeps
+    them in their own projections: each pattern runs once per row, the range
+    checks once, and everything stays in generated code.
+    """
+    tmp = "__date_"
+    fields = _date_fields(F.lower(raw), accept_iso)
+    staged = df.withColumns({tmp + n: c for n, c in fields.items()})
+    parts = _date_parts(lambda n: F.col(tmp + n), accept_iso)
+    staged = staged.withColumns({tmp + "p_" + n: c for n, c in parts.items()})
+    staged = staged.withColumn(tmp + "secs", _parts_seconds(lambda n: F.col(tmp + "p_" + n)))
+    secs = F.col(tmp + "secs")
+    out = staged.withColumns({iso_col: iso_from_seconds(secs), ts_col: F.timestamp_seconds(secs)})
+    return out.drop(*[tmp + n for n in fields], *[tmp + "p_" + n for n in parts], tmp + "secs")
 
 
 def iso_from_seconds(secs: Column) -> Column:
@@ -140,11 +189,22 @@ def iso_from_seconds(secs: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def entry_date_raw(published: Column, updated: Column, pubdate: Column) -> Column:
+    """The first non-empty of published, updated and pubDate; no fallback when it fails to parse."""
+    from feedloom.functions.text import first_nonempty
+    return first_nonempty(published, updated, pubdate)
+
+
 def entry_date(published: Column, updated: Column, pubdate: Column,
                accept_iso: bool = True) -> Column:
-    """The first non-empty of published, updated and pubDate, parsed; no fallback on failure."""
-    from feedloom.functions.text import first_nonempty
-    return parse_feed_date(first_nonempty(published, updated, pubdate), accept_iso)
+    """The entry's date (see :func:`entry_date_raw`) parsed, as one struct column."""
+    return parse_feed_date(entry_date_raw(published, updated, pubdate), accept_iso)
+
+
+def with_entry_date(df: DataFrame, accept_iso: bool = True) -> DataFrame:
+    """Add ``date_iso`` and ``published_at`` from published, updated or pubDate."""
+    raw = entry_date_raw(F.col("published"), F.col("updated"), F.col("pubdate"))
+    return with_feed_date(df, raw, accept_iso)
 
 
 def utc_day(ts: Column) -> Column:

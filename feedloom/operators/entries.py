@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import entry_date
+from feedloom.functions.dates import with_entry_date
 from feedloom.functions.keys import article_key
 from feedloom.functions.text import clean_html, first_nonempty, nonempty, strip_ws
 
@@ -54,11 +54,7 @@ def with_title(df: DataFrame, drop_script_style: bool = True) -> DataFrame:
 
 def with_dates(df: DataFrame, accept_iso: bool = True) -> DataFrame:
     """Add ``date_iso`` and ``published_at`` from published, updated or pubDate."""
-    parsed = entry_date(F.col("published"), F.col("updated"), F.col("pubdate"), accept_iso)
-    return (df.withColumn("_date", parsed)
-              .withColumn("date_iso", F.col("_date.date_iso"))
-              .withColumn("published_at", F.col("_date.published_at"))
-              .drop("_date"))
+    return with_entry_date(df, accept_iso)
 
 
 def authors_text(authors: Column, author: Column) -> Column:

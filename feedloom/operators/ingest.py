@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import entries as E
+from feedloom.session import shared_dir
 
 ARTICLE_COLUMNS = ["universe", "run_id", "article_key", "title", "content", "date_iso",
                    "authors", "feed_source", "link", "published_at", "fetched_at"]
@@ -26,13 +27,25 @@ def dedupe_articles(prepared: DataFrame) -> DataFrame:
 
     Candidates are entries the gate kept (or truncated); rejected entries claim
     no key. Order is feed_pos, entry_pos, item_id, so the result does not depend
-    on partitioning or arrival order. Adds ``is_first`` and ``first_item_id``.
+    on partitioning or arrival order. One row per candidate with ``item_id``,
+    ``universe``, ``run_id``, ``article_key``, ``is_first`` and ``first_item_id``.
+
+    The first copy per key is an aggregate (reduced map-side) joined back to the
+    candidates, so a key with very many copies is never gathered into one task
+    (adaptive execution splits a skewed join partition). The narrow candidate
+    list is checkpointed first, so entries are cleaned once, not once per side
+    of the join.
     """
-    cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
-    w = Window.partitionBy("universe", "run_id", "article_key")
-    first = F.min(F.struct("feed_pos", "entry_pos", "item_id")).over(w)["item_id"]
-    return (cand.withColumn("first_item_id", first)
-                .withColumn("is_first", F.col("item_id") == F.col("first_item_id")))
+    keys = ["universe", "run_id", "article_key"]
+    shared_dir(prepared.sparkSession)
+    cand = (prepared.filter(F.col("disposition").isin("kept", "truncated"))
+            .select("item_id", *keys, "feed_pos", "entry_pos").checkpoint())
+    firsts = (cand.groupBy(*keys)
+              .agg(F.min(F.struct("feed_pos", "entry_pos", "item_id"))["item_id"]
+                   .alias("first_item_id")))
+    return (cand.join(firsts, keys)
+            .select("item_id", *keys, (F.col("item_id") == F.col("first_item_id")).alias("is_first"),
+                    "first_item_id"))
 
 
 def build_articles(prepared: DataFrame, max_chars: int = 5000) -> DataFrame:

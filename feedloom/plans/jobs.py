@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import entry_date
+from feedloom.functions.dates import with_entry_date
 from feedloom.functions.keys import article_key as key_expr
 from feedloom.functions.text import clean_html as clean_expr
 from feedloom.operators import entries as E
@@ -24,7 +24,7 @@ from feedloom.operators import history as H
 from feedloom.operators import ingest as I
 from feedloom.operators import language as L
 from feedloom.plans.topics import TopicRefresh, clusters_as_of as stored_clusters_as_of
-from feedloom.session import fresh_dir
+from feedloom.session import fresh_dir, spread
 from feedloom.sinks import files as S
 from feedloom.sources import feed_state as ST
 from feedloom.sources import feeds as FD
@@ -125,8 +125,13 @@ def feed_format(spark, tables_dir):
     return fl.select("fetch_id", FD.feed_format(F.col("body")).alias("format"))
 
 
+def _snapshots(spark, tables_dir):
+    """The fetch log, spread over all cores for document parsing."""
+    return spread(table(spark, tables_dir, "fetch_log"))
+
+
 def _classified(spark, tables_dir):
-    fl = table(spark, tables_dir, "fetch_log")
+    fl = _snapshots(spark, tables_dir)
     inspected = FD.inspect_snapshots(fl, repair=False)
     counts = FX.entry_counts(table(spark, tables_dir, "feed_items"))
     return FX.classify_feeds(fl, inspected, counts)
@@ -147,7 +152,7 @@ def feed_errors(spark, tables_dir, out_dir=None):
 
 def parse_feed_bodies(spark, tables_dir):
     """Entries of well-formed feed documents, in document order."""
-    inspected = FD.inspect_snapshots(table(spark, tables_dir, "fetch_log"), repair=False)
+    inspected = FD.inspect_snapshots(_snapshots(spark, tables_dir), repair=False)
     good = inspected.filter(F.col("doc.well_formed"))
     return FD.explode_entries(good).select("fetch_id", "entry_pos", "title", "link", "guid",
                                            "published", "updated")
@@ -155,7 +160,7 @@ def parse_feed_bodies(spark, tables_dir):
 
 def repair_malformed_feeds(spark, tables_dir):
     """Entries recovered from malformed feed documents."""
-    inspected = FD.inspect_snapshots(table(spark, tables_dir, "fetch_log"), repair=True)
+    inspected = FD.inspect_snapshots(_snapshots(spark, tables_dir), repair=True)
     bad = inspected.filter(~F.col("doc.well_formed"))
     return (FD.explode_entries(bad.withColumn("problem", F.col("doc.problem")))
             .join(bad.select("fetch_id", F.col("doc.problem").alias("problem")), "fetch_id")
@@ -193,17 +198,17 @@ def passing_fetches(fetches: DataFrame) -> DataFrame:
 
 def stale_feeds(spark, tables_dir, as_of: datetime = STALE_AS_OF, days: int = 30):
     """Feeds with nothing parseable published in the last ``days`` days."""
-    items = table(spark, tables_dir, "feed_items")
-    dated = items.select("universe", "url", entry_date(F.col("published"), F.col("updated"),
-                                                       F.col("pubdate"))
-                         ["published_at"].alias("published_at"))
+    items = _items(spark, tables_dir)
+    dated = with_entry_date(items.select("universe", "url", "published", "updated", "pubdate"))
+    dated = dated.select("universe", "url", "published_at")
     return FX.stale_feeds(table(spark, tables_dir, "fetch_log"), dated, as_of, days)
 
 
 # ---------------------------------------------------------------- entries
 
 def _items(spark, tables_dir):
-    return table(spark, tables_dir, "feed_items")
+    """Feed entries, spread over all cores for text cleaning and date parsing."""
+    return spread(table(spark, tables_dir, "feed_items"))
 
 
 def clean_html(spark, tables_dir):
@@ -230,19 +235,19 @@ def normalize_dates(spark, tables_dir):
 
 def flatten_authors(spark, tables_dir):
     """Author names of every entry joined into one string."""
-    return _items(spark, tables_dir).select(
+    return table(spark, tables_dir, "feed_items").select(
         "item_id", E.authors_text(F.col("authors"), F.col("author")).alias("authors"))
 
 
 def label_source(spark, tables_dir):
     """Feed label of every entry: feed title, else feed URL."""
-    return _items(spark, tables_dir).select(
+    return table(spark, tables_dir, "feed_items").select(
         "item_id", E.feed_source(F.col("feed_title"), F.col("url")).alias("feed_source"))
 
 
 def resolve_link(spark, tables_dir):
     """Link of every entry, else its id."""
-    return _items(spark, tables_dir).select(
+    return table(spark, tables_dir, "feed_items").select(
         "item_id", E.resolved_link(F.col("link"), F.col("guid")).alias("link"))
 
 
@@ -330,12 +335,12 @@ def new_entries_per_run(spark, tables_dir):
 
 def entry_field_coverage(spark, tables_dir):
     """Per feed, how often each entry field is present."""
-    return FX.entry_field_coverage(_items(spark, tables_dir))
+    return FX.entry_field_coverage(table(spark, tables_dir, "feed_items"))
 
 
 def feed_title_collisions(spark, tables_dir):
     """Feeds of one universe sharing a label."""
-    return FX.feed_title_collisions(_items(spark, tables_dir))
+    return FX.feed_title_collisions(table(spark, tables_dir, "feed_items"))
 
 
 # ---------------------------------------------------------------- history

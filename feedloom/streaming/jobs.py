@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import entries as E
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
-from feedloom.session import fresh_dir
+from feedloom.session import fresh_dir, spread
 from feedloom.sources import feed_state as ST
 
 
@@ -165,7 +165,7 @@ def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: in
     batch touched gets its articles partition rewritten from all minima of
     that run, so a run split across batches ends up as one batch would make it.
     """
-    prepared = I.prepare_entries(items)
+    prepared = I.prepare_entries(spread(items))
     cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
     payload = F.struct(*ARTICLE_ORDER, F.col("title_clean").alias("title"),
                        F.col("content_text").alias("content"), "date_iso",
@@ -214,7 +214,7 @@ def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
     from feedloom.sources import feeds as FD
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inspected = FD.inspect_snapshots(batch, repair=True).checkpoint()
+        inspected = FD.inspect_snapshots(spread(batch), repair=True).checkpoint()
         entries = FD.explode_entries(inspected).withColumn(
             "item_id", F.col("fetch_id") * 100000 + F.col("entry_pos"))
         for c in ("pubdate",):
