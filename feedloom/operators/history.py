@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import utc_day, utc_month
 from feedloom.functions.keys import article_key
 from feedloom.functions.text import WS, strip_ws
+from feedloom.sinks.files import write_partitioned
 
 HISTORY_COLUMNS = ["universe", "article_key", "run_id", "hist_id", "title", "content",
                    "date_iso", "authors", "feed_source", "link", "published_at", "fetched_at"]
@@ -49,9 +50,7 @@ def write_history(rows: DataFrame, path: str) -> DataFrame:
 
     Overwrite is dynamic: a retried run replaces only its own partition.
     """
-    (rows.select(*HISTORY_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe", "run_id").parquet(path))
+    write_partitioned(rows.select(*HISTORY_COLUMNS), path, ["universe", "run_id"])
     return rows.sparkSession.read.parquet(path).select(*HISTORY_COLUMNS)
 
 

@@ -60,8 +60,7 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     snaps = fetch_feeds(requests, make_transport, run_id, f"{out}/snapshots", timeout)
 
     inspected = FD.inspect_snapshots(snaps, repair=True)
-    (inspected.drop("body").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe", "run_id").parquet(f"{out}/documents"))
+    S.write_partitioned(inspected.drop("body"), f"{out}/documents", ["universe", "run_id"])
     docs = inspected.sparkSession.read.parquet(f"{out}/documents").filter(
         F.col("run_id") == run_id)
     entries = (FD.explode_entries(docs)

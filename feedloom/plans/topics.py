@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import history as H
 from feedloom.operators import topics as T
 from feedloom.session import shared_dir
+from feedloom.sinks.files import write_partitioned
 
 
 class TopicRefresh:
@@ -91,8 +92,7 @@ class TopicRefresh:
             "clusters": self.clusters,
         }
         for name, df in tables.items():
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("universe", "as_of").parquet(f"{store}/{name}"))
+            write_partitioned(df, f"{store}/{name}", ["universe", "as_of"])
         (spark.range(1).select(stamp, F.lit(True).alias("done")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
          .parquet(f"{store}/refreshes"))

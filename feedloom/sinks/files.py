@@ -24,9 +24,14 @@ CSV_READ_OPTIONS = {
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
                       options: dict | None = None) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*keys).format(fmt))
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    merges small groups and splits a hot one into advisory-size pieces, so each
+    partition folder gets a few well-sized files instead of one per task.
+    """
+    writer = (df.hint("rebalance", *keys).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).format(fmt))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)

@@ -17,6 +17,7 @@ from feedloom.operators import entries as E
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
 from feedloom.session import fresh_dir, spread
+from feedloom.sinks.files import write_partitioned
 from feedloom.sources import feed_state as ST
 
 
@@ -175,15 +176,16 @@ def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: in
     minima = (cand.groupBy("universe", "run_id", "article_key").agg(F.min(payload).alias("a"))
               .select("universe", "article_key", "a"))
     _write_batch(minima, f"{out}/minima", batch_id)
-    touched = minima.select("universe", F.col("a.run_id").alias("run_id")).distinct()
-    runs = (spark.read.parquet(f"{out}/minima").filter(F.col("batch_id") <= batch_id)
-            .withColumn("run_id", F.col("a.run_id"))
+    stored = spark.read.parquet(f"{out}/minima").withColumn("run_id", F.col("a.run_id"))
+    # Runs this batch touched, read from what it just wrote, so entries are cleaned once.
+    touched = (stored.filter(F.col("batch_id") == batch_id)
+               .select("universe", "run_id").distinct())
+    runs = (stored.filter(F.col("batch_id") <= batch_id)
             .join(touched, ["universe", "run_id"], "left_semi"))
     articles = (runs.groupBy("universe", "run_id", "article_key").agg(F.min("a").alias("a"))
                 .select("universe", "run_id", "article_key",
                         *[F.col(f"a.{c}").alias(c) for c in I.ARTICLE_COLUMNS[3:]]))
-    (articles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe", "run_id").parquet(f"{out}/articles"))
+    write_partitioned(articles, f"{out}/articles", ["universe", "run_id"])
 
 
 def history_from_store(spark: SparkSession, out: str) -> DataFrame:
