@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import parse_feed_date
+from feedloom.functions.dates import parse_feed_date, with_feed_date
 from feedloom.functions.keys import article_key
 from feedloom.functions.text import clean_html
 from feedloom.functions.urls import host, is_fetchable_url
@@ -65,6 +65,20 @@ def test_parse_feed_date(spark, raw, expected):
     assert (got["published_at"] is None) == (expected == "")
 
 
+@pytest.mark.parametrize("accept_iso", [True, False])
+def test_staged_date_parse_equals_the_single_column_form(spark, accept_iso):
+    raws = [(r,) for r, _ in DATE_CASES] + [("  tue, 01-sep-2026 10:00 est trailing",),
+                                             ("Sun Sep  6 12:00:00 2026",),
+                                             ("2026-09-01T10:00:00.123Z",)]
+    df = spark.createDataFrame(raws, "d string")
+    staged = with_feed_date(df, F.col("d"), accept_iso).select("d", "date_iso", "published_at")
+    p = parse_feed_date(F.col("d"), accept_iso)
+    single = df.select("d", p["date_iso"].alias("date_iso"),
+                       p["published_at"].alias("published_at"))
+    assert sorted(staged.collect(), key=repr) == sorted(single.collect(), key=repr)
+    assert staged.columns == ["d", "date_iso", "published_at"]
+
+
 def test_iso_dates_can_be_refused(spark):
     df = spark.createDataFrame([("2025-12-24T14:00:00Z",)], "d string")
     got = df.select(parse_feed_date(F.col("d"), accept_iso=False).alias("p")).first()["p"]
