@@ -91,19 +91,26 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = 0.3) -> DataFrame:
     """All article pairs of a universe with rounded cosine >= ``min_cosine``.
 
     Exact all-pairs with prefix filtering (Bayardo et al.): terms are ordered
-    by ascending document frequency, and each vector indexes only the prefix
-    whose remaining suffix norm could still reach the threshold. Two unit
-    vectors with cosine >= t always share an indexed term, so no pair is lost;
-    candidates are then scored exactly over all shared terms.
+    by descending document frequency, and each vector leaves unindexed the
+    longest run of its most frequent terms whose contribution to any dot
+    product is provably below the threshold, by either of two bounds: the
+    norm of that run, or the sum of its weights times each term's largest
+    weight in the universe. Two vectors with cosine >= t always share a term
+    indexed by both, so no pair is lost; candidates are then scored exactly
+    over all shared terms.
     """
     t = min_cosine - 5e-7 - 1e-9   # pairs that round up to the threshold still count
-    dfreq = vectors.groupBy("universe", "term").agg(F.count("*").alias("df"))
-    v = vectors.join(dfreq, ["universe", "term"])
-    suffix = (Window.partitionBy("universe", "article_key")
-              .orderBy(F.col("df").desc(), F.col("term").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prefix = (v.withColumn("rest", F.sum(F.col("weight") * F.col("weight")).over(suffix))
-              .filter(F.col("rest") >= t * t).select("universe", "term", "article_key"))
+    stats = (vectors.groupBy("universe", "term")
+             .agg(F.count("*").alias("df"), F.max("weight").alias("max_weight")))
+    v = vectors.join(stats, ["universe", "term"])
+    upto = (Window.partitionBy("universe", "article_key")
+            .orderBy(F.col("df").desc(), F.col("term").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    norm_sq = F.sum(F.col("weight") * F.col("weight")).over(upto)
+    max_dot = F.sum(F.col("weight") * F.col("max_weight")).over(upto)
+    prefix = (v.withColumn("norm_sq", norm_sq).withColumn("max_dot", max_dot)
+              .filter((F.col("norm_sq") >= t * t) & (F.col("max_dot") >= t))
+              .select("universe", "term", "article_key"))
     a, b = prefix.alias("a"), prefix.alias("b")
     cand = (a.join(b, ["universe", "term"])
             .filter(F.col("a.article_key") < F.col("b.article_key"))
