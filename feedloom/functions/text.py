@@ -22,8 +22,9 @@ WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 # Word and term tokens: runs of two or more letters or digits.
 WORD = r"[\p{L}\p{N}]{2,}"
 
-# Script and style elements, opening tag to the nearest closing tag, any case.
-SCRIPT_STYLE = r"(?is)<script[^>]*>.*?</script>|<style[^>]*>.*?</style>"
+# Script and style elements, opening tag to the nearest closing tag of the same
+# name, any case (the back-reference is case-insensitive too).
+SCRIPT_STYLE = r"(?is)<(script|style)[^>]*>.*?</\1>"
 TAG = r"<[^>]+>"
 
 
