@@ -31,7 +31,8 @@ class TopicRefresh:
 
     @cached_property
     def window(self) -> DataFrame:
-        return H.active_window(self.history, self.as_of, self.days)
+        # Checkpointed: it is small, while recomputing it re-aggregates the whole history.
+        return H.active_window(self.history, self.as_of, self.days).checkpoint()
 
     @cached_property
     def summaries(self) -> DataFrame:
