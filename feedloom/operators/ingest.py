@@ -43,9 +43,8 @@ def dedupe_articles(prepared: DataFrame) -> DataFrame:
     firsts = (cand.groupBy(*keys)
               .agg(F.min(F.struct("feed_pos", "entry_pos", "item_id"))["item_id"]
                    .alias("first_item_id")))
-    return (cand.join(firsts, keys)
-            .select("item_id", *keys, (F.col("item_id") == F.col("first_item_id")).alias("is_first"),
-                    "first_item_id"))
+    is_first = (F.col("item_id") == F.col("first_item_id")).alias("is_first")
+    return cand.join(firsts, keys).select("item_id", *keys, is_first, "first_item_id")
 
 
 def build_articles(prepared: DataFrame, max_chars: int = 5000) -> DataFrame:
