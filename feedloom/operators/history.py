@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import utc_day, utc_month
 from feedloom.functions.keys import article_key
 from feedloom.functions.text import WS, strip_ws
-from feedloom.sinks.files import write_partitioned
+from feedloom.sinks.files import read_written, write_partitioned
 
 HISTORY_COLUMNS = ["universe", "article_key", "run_id", "hist_id", "title", "content",
                    "date_iso", "authors", "feed_source", "link", "published_at", "fetched_at"]
@@ -50,8 +50,9 @@ def write_history(rows: DataFrame, path: str) -> DataFrame:
 
     Overwrite is dynamic: a retried run replaces only its own partition.
     """
-    write_partitioned(rows.select(*HISTORY_COLUMNS), path, ["universe", "run_id"])
-    return rows.sparkSession.read.parquet(path).select(*HISTORY_COLUMNS)
+    out = rows.select(*HISTORY_COLUMNS)
+    write_partitioned(out, path, ["universe", "run_id"])
+    return read_written(rows.sparkSession, path, out.schema)
 
 
 def append_run(spark: SparkSession, batch: DataFrame, history_path: str | None) -> DataFrame:
@@ -66,7 +67,8 @@ def append_run(spark: SparkSession, batch: DataFrame, history_path: str | None)
               .select("universe", "article_key", *[F.col(f"r.{c}").alias(c) for c in rest]))
     if history_path is None:
         return firsts
-    stored = spark.read.parquet(history_path).select("universe", "run_id", "article_key")
+    stored = (read_written(spark, history_path, firsts.select(*HISTORY_COLUMNS).schema)
+              .select("universe", "run_id", "article_key"))
     runs = batch.select("universe", F.col("run_id").alias("this_run")).distinct()
     others = (stored.join(runs, "universe")
               .filter(F.col("run_id") < F.col("this_run"))

@@ -187,8 +187,9 @@ def validate_fetch_log(spark, tables_dir, out_dir=None):
     """Snapshot rows breaking a snapshot rule, written to a quarantine table."""
     checked = FX.validate_fetch_log(table(spark, tables_dir, "fetch_log"))
     path = _out(spark, out_dir, "fetch_quarantine")
-    checked.filter(F.col("reason").isNotNull()).drop("body").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("fetch_id", "reason")
+    bad = checked.filter(F.col("reason").isNotNull()).drop("body")
+    bad.write.mode("overwrite").parquet(path)
+    return S.read_written(spark, path, bad.schema).select("fetch_id", "reason")
 
 
 def passing_fetches(fetches: DataFrame) -> DataFrame:
@@ -284,7 +285,7 @@ def quarantine_entries(spark, tables_dir, out_dir=None):
          .select("item_id", "fetch_id", "universe", "run_id", "reason"))
     path = _out(spark, out_dir, "entry_quarantine")
     q.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("item_id", "fetch_id", "reason")
+    return S.read_written(spark, path, q.schema).select("item_id", "fetch_id", "reason")
 
 
 def ingest_from_items(spark, tables_dir, out_dir=None, *, min_chars=200, max_chars=5000,
@@ -307,8 +308,9 @@ def ingest_from_items(spark, tables_dir, out_dir=None, *, min_chars=200, max_cha
         articles = L.detect_language(articles, model, "title")
         cols += ["lang", "lang_score"]
     base = _out(spark, out_dir, "articles")
-    S.write_partitioned(articles.select(*cols), f"{base}/parquet", ["universe", "run_id"])
-    stored = spark.read.parquet(f"{base}/parquet").select(*cols)
+    out = articles.select(*cols)
+    S.write_partitioned(out, f"{base}/parquet", ["universe", "run_id"])
+    stored = S.read_written(spark, f"{base}/parquet", out.schema)
     S.write_articles_csv(stored, items.select("universe", "run_id"), f"{base}/csv")
     return stored
 
@@ -325,7 +327,8 @@ def ingest_stats(spark, tables_dir, out_dir=None):
                            I.prepare_entries(_items(spark, tables_dir)))
     path = _out(spark, out_dir, "ingest_stats")
     S.write_partitioned(stats, path, ["universe"])
-    return spark.read.parquet(path).select("universe", "run_id", *I.STATS_COLUMNS)
+    return S.read_written(spark, path, stats.schema).select("universe", "run_id",
+                                                            *I.STATS_COLUMNS)
 
 
 def new_entries_per_run(spark, tables_dir):
@@ -411,7 +414,8 @@ def export_articles_csv(spark, tables_dir, out_dir=None):
     hist = _history(spark, tables_dir).distinct()
     path = _out(spark, out_dir, "articles_csv")
     S.write_articles_csv(hist, hist.select("universe", "run_id"), path)
-    back = S.read_csv_table(spark, path, ", ".join(f"{c} STRING" for c in S.ARTICLE_CSV_COLUMNS))
+    columns = [*S.ARTICLE_CSV_COLUMNS, "universe", "run_id"]   # data, then partition columns
+    back = S.read_csv_table(spark, path, ", ".join(f"{c} STRING" for c in columns))
     return back.groupBy("universe", "run_id").agg(F.count("*").alias("rows"))
 
 

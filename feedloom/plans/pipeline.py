@@ -59,9 +59,10 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
         requests = requests_extra(requests)
     snaps = fetch_feeds(requests, make_transport, run_id, f"{out}/snapshots", timeout)
 
-    inspected = FD.inspect_snapshots(snaps, repair=True)
-    S.write_partitioned(inspected.drop("body"), f"{out}/documents", ["universe", "run_id"])
-    docs = inspected.sparkSession.read.parquet(f"{out}/documents").filter(
+    spark = lines.sparkSession
+    documents = FD.inspect_snapshots(snaps, repair=True).drop("body")
+    S.write_partitioned(documents, f"{out}/documents", ["universe", "run_id"])
+    docs = S.read_written(spark, f"{out}/documents", documents.schema).filter(
         F.col("run_id") == run_id)
     entries = (FD.explode_entries(docs)
                .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
@@ -74,9 +75,10 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     if detect_lang:
         articles = L.detect_language(articles, model, "title")
         cols += ["lang", "lang_score"]
-    S.write_partitioned(articles.select(*cols), f"{out}/articles", ["universe", "run_id"])
-    stored = articles.sparkSession.read.parquet(f"{out}/articles").filter(
-        (F.col("universe") == universe) & (F.col("run_id") == run_id)).select(*cols)
+    articles = articles.select(*cols)
+    S.write_partitioned(articles, f"{out}/articles", ["universe", "run_id"])
+    stored = S.read_written(spark, f"{out}/articles", articles.schema).filter(
+        (F.col("universe") == universe) & (F.col("run_id") == run_id))
     S.write_articles_csv(stored, snaps.select("universe", "run_id"), f"{out}/articles_csv")
 
     classified = FX.classify_feeds(snaps, docs, FX.entry_counts(entries))
@@ -85,9 +87,7 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     stats = I.ingest_stats(U.url_list_stats(mine), classified, prepared)
     S.write_partitioned(stats, f"{out}/stats", ["universe", "run_id"])
 
-    new_state = ST.merge_feed_state(state, snaps)
-    S.write_partitioned(new_state.withColumn("run_id", F.lit(run_id)), f"{out}/state",
-                        ["universe", "run_id"])
-    spark = lines.sparkSession
-    return IngestRun(stored, errors, spark.read.parquet(f"{out}/stats"),
-                     spark.read.parquet(f"{out}/state"), snaps)
+    new_state = ST.merge_feed_state(state, snaps).withColumn("run_id", F.lit(run_id))
+    S.write_partitioned(new_state, f"{out}/state", ["universe", "run_id"])
+    return IngestRun(stored, errors, S.read_written(spark, f"{out}/stats", stats.schema),
+                     S.read_written(spark, f"{out}/state", new_state.schema), snaps)

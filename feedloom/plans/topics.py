@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import history as H
 from feedloom.operators import topics as T
 from feedloom.session import shared_dir
-from feedloom.sinks.files import write_partitioned
+from feedloom.sinks.files import read_written, write_partitioned
 
 
 class TopicRefresh:
@@ -97,12 +97,19 @@ class TopicRefresh:
         (spark.range(1).select(stamp, F.lit(True).alias("done")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
          .parquet(f"{store}/refreshes"))
-        return read_clusters(spark, store).filter(F.col("as_of") == F.lit(self.as_of).cast("timestamp"))
+        this_run = F.col("as_of") == F.lit(self.as_of).cast("timestamp")
+        return read_clusters(spark, store).filter(this_run)
+
+
+# Layouts of the stored topic tables that are read without a DataFrame at hand.
+CLUSTERS_SCHEMA = ("universe STRING, cluster_id STRING, as_of TIMESTAMP, size BIGINT, "
+                   "score DOUBLE, keywords ARRAY<STRING>, summary STRING")
+REFRESHES_SCHEMA = "as_of TIMESTAMP, done BOOLEAN"
 
 
 def read_clusters(spark, store: str) -> DataFrame:
-    return (spark.read.parquet(f"{store}/clusters")
-            .select("universe", "cluster_id", "as_of", "size", "score", "keywords", "summary"))
+    """Every stored topic row of every refresh."""
+    return read_written(spark, f"{store}/clusters", CLUSTERS_SCHEMA)
 
 
 def clusters_as_of(spark, store: str, at: datetime) -> DataFrame:
@@ -111,7 +118,7 @@ def clusters_as_of(spark, store: str, at: datetime) -> DataFrame:
     A universe without topics in that refresh gives no rows; older refreshes
     are not used for it.
     """
-    latest = (spark.read.parquet(f"{store}/refreshes")
+    latest = (read_written(spark, f"{store}/refreshes", REFRESHES_SCHEMA)
               .filter(F.col("as_of") <= F.lit(at).cast("timestamp"))
               .agg(F.max("as_of").alias("as_of")))
     return read_clusters(spark, store).join(latest, "as_of", "left_semi") \

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column order of the article CSV: six text fields, then the language columns.
 ARTICLE_CSV_COLUMNS = ["title", "content", "date_iso", "authors", "feed_source", "link",
@@ -67,3 +69,20 @@ def write_errors_csv(errors: DataFrame, path: str) -> None:
 def read_csv_table(spark, path: str, schema: str) -> DataFrame:
     """Read a CSV layout written here back with exact values."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table written here, read back with the schema it was written with.
+
+    A write of zero rows leaves a folder without data files, and a stream that
+    saw no input writes nothing at all; both read as an empty table instead of
+    failing schema inference. Columns come back in the schema's order.
+    """
+    names = spark.createDataFrame([], schema).columns
+    try:
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], schema)
+    return df.select(*names)

@@ -14,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedloom.functions.text import nonempty
+from feedloom.sinks.files import read_written, write_partitioned
 
 STATE_ENTRY = StructType([StructField("url", StringType()), StructField("etag", StringType()),
                           StructField("modified", StringType())])
@@ -138,11 +139,8 @@ def write_feed_state(state: DataFrame, fetches: DataFrame, path: str) -> DataFra
     """
     versions = state_timeline(state, fetches).select("universe", "run_id", "url", "etag",
                                                      "modified")
-    (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe", "run_id").parquet(path))
-    spark = fetches.sparkSession
-    return (spark.read.parquet(path)
-            .select("universe", "run_id", "url", "etag", "modified"))
+    write_partitioned(versions, path, ["universe", "run_id"])
+    return read_written(fetches.sparkSession, path, versions.schema)
 
 
 def conditional_hit_rate(state: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.urls import host
+from feedloom.sinks.files import read_written, write_partitioned
 
 SNAPSHOT_SCHEMA = ("universe string, run_id string, feed_pos int, url string, "
                    "fetched_at timestamp, status int, content_type string, body binary, "
@@ -100,7 +101,6 @@ def fetch_feeds(requests: DataFrame, make_transport: Callable, run_id: str, path
     spread = requests.repartition(n, host(F.col("url")))
     snaps = spread.mapInPandas(_fetch_partition(make_transport, run_id, timeout),
                                SNAPSHOT_SCHEMA)
-    ids = F.xxhash64("universe", "run_id", "url")
-    (snaps.withColumn("fetch_id", ids).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("universe", "run_id").parquet(path))
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id)
+    snaps = snaps.withColumn("fetch_id", F.xxhash64("universe", "run_id", "url"))
+    write_partitioned(snaps, path, ["universe", "run_id"])
+    return read_written(spark, path, snaps.schema).filter(F.col("run_id") == run_id)

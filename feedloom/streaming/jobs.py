@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.operators import entries as E
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
 from feedloom.session import fresh_dir, spread
-from feedloom.sinks.files import write_partitioned
+from feedloom.sinks.files import read_written, write_partitioned
 from feedloom.sources import feed_state as ST
 
 
@@ -44,9 +45,20 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _batch_schema(df: DataFrame) -> StructType:
+    """Layout of ``df`` as :func:`_write_batch` stores it."""
+    return df.withColumn("batch_id", F.lit(0)).schema
+
+
+def _empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """An empty batch DataFrame with the stream's columns, for planning output layouts."""
+    return spark.createDataFrame([], stream.schema)
+
+
+def _latest_per_key(spark: SparkSession, path: str, keys: list[str],
+                    schema: StructType) -> DataFrame:
     """Rows of the highest batch id per key (update-mode output compacted)."""
-    rows = spark.read.parquet(path)
+    rows = read_written(spark, path, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
 
@@ -68,12 +80,15 @@ def fetch_error_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFr
                    F.count_if(F.col("status").isNull() | (F.col("status") >= 400))
                    .alias("errors")))
 
+    def updates(batch: DataFrame) -> DataFrame:
+        return batch.select("universe", F.col("w.start").alias("hour_start"), "fetches", "errors")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("universe", F.col("w.start").alias("hour_start"), "fetches",
-                                  "errors"), f"{out}/updates", batch_id)
+        _write_batch(updates(batch), f"{out}/updates", batch_id)
 
     _run(counts, f"{out}/checkpoint", handle, "update")
-    return (_latest_per_key(spark, f"{out}/updates", ["universe", "hour_start"])
+    schema = _batch_schema(updates(_empty_like(spark, counts)))
+    return (_latest_per_key(spark, f"{out}/updates", ["universe", "hour_start"], schema)
             .select("universe", "hour_start", "fetches", "errors"))
 
 
@@ -95,19 +110,19 @@ def activity_stream(spark: SparkSession, tables_dir: str, out: str, days: int =
                .dropDuplicatesWithinWatermark(["universe", "article_key", "window_start"]))
     seen_path = f"{out}/seen"
 
+    def keys(batch: DataFrame) -> DataFrame:
+        return batch.select("universe", "window_start", "window_end", "article_key").distinct()
+
+    seen_schema = _batch_schema(keys(_empty_like(spark, triples)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("universe", "window_start", "window_end", "article_key").distinct()
-        try:
-            seen = (spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id)
-                    .select("universe", "window_start", "article_key"))
-            fresh = fresh.join(seen, ["universe", "window_start", "article_key"], "left_anti")
-        except Exception as exc:  # the first batch finds no stored triples
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+        seen = (read_written(spark, seen_path, seen_schema).filter(F.col("batch_id") < batch_id)
+                .select("universe", "window_start", "article_key"))
+        fresh = keys(batch).join(seen, ["universe", "window_start", "article_key"], "left_anti")
         _write_batch(fresh, seen_path, batch_id)
 
     _run(triples, f"{out}/checkpoint", handle)
-    return (spark.read.parquet(seen_path)
+    return (read_written(spark, seen_path, seen_schema)
             .groupBy("universe", "window_start", "window_end")
             .agg(F.count("*").alias("articles")))
 
@@ -126,18 +141,14 @@ def feed_state_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFra
                           F.lit(None).cast("timestamp").alias("fetched_at"),
                           F.lit(None).cast("long").alias("fetch_id"))
     state_path = f"{out}/state"
+    state_schema = _batch_schema(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = (ST.validator_updates(batch).groupBy("universe", "url")
                    .agg(F.max(F.struct("fetched_at", "fetch_id", "etag", "modified")).alias("u")))
-        try:
-            stored = spark.read.parquet(state_path).filter(F.col("batch_id") < batch_id)
-            last = stored.agg(F.max("batch_id")).first()[0]
-            prev = base if last is None else stored.filter(F.col("batch_id") == last).drop("batch_id")
-        except Exception as exc:  # no version stored yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            prev = base
+        stored = read_written(spark, state_path, state_schema).filter(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        prev = base if last is None else stored.filter(F.col("batch_id") == last).drop("batch_id")
         merged = prev.join(updates, ["universe", "url"], "full_outer")
         newer = F.col("u").isNotNull() & (
             F.col("fetched_at").isNull()
@@ -147,10 +158,10 @@ def feed_state_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFra
         _write_batch(merged.select("universe", "url", *pick.values()), state_path, batch_id)
 
     _run(stream_table(spark, tables_dir, "fetch_log"), f"{out}/checkpoint", handle)
-    stored = spark.read.parquet(state_path)
-    last = stored.agg(F.max("batch_id").alias("batch_id"))
-    return (stored.join(last, "batch_id", "left_semi")
-            .select("universe", "url", "etag", "modified"))
+    stored = read_written(spark, state_path, state_schema)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    current = base if last is None else stored.filter(F.col("batch_id") == last)
+    return current.select("universe", "url", "etag", "modified")
 
 
 # ---------------------------------------------------------------- articles
@@ -158,6 +169,33 @@ def feed_state_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFra
 ARTICLE_ORDER = ["run_id", "feed_pos", "entry_pos", "item_id"]
 
 
+def entry_minima(items: DataFrame) -> DataFrame:
+    """Per (universe, run_id, key) the first gate-passing entry, as struct ``a``."""
+    prepared = I.prepare_entries(items)
+    cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
+    payload = F.struct(*ARTICLE_ORDER, F.col("title_clean").alias("title"),
+                       F.col("content_text").alias("content"), "date_iso",
+                       E.authors_text(F.col("authors"), F.col("author")).alias("authors"),
+                       "feed_source", E.resolved_link(F.col("link"), F.col("guid")).alias("link"),
+                       "published_at", "fetched_at")
+    return (cand.groupBy("universe", "run_id", "article_key").agg(F.min(payload).alias("a"))
+            .select("universe", "article_key", "a"))
+
+
+def run_articles(minima: DataFrame) -> DataFrame:
+    """The article table of the runs whose stored minima are given."""
+    return (minima.groupBy("universe", F.col("a.run_id").alias("run_id"), "article_key")
+            .agg(F.min("a").alias("a"))
+            .select("universe", "run_id", "article_key",
+                    *[F.col(f"a.{c}").alias(c) for c in I.ARTICLE_COLUMNS[3:]]))
+
+
+def store_layouts(spark: SparkSession, items: DataFrame) -> tuple[StructType, StructType]:
+    """Stored layouts of the minima and article tables for entries shaped like ``items``."""
+    minima = entry_minima(_empty_like(spark, items))
+    return _batch_schema(minima), run_articles(minima).schema
+
+
 def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: int) -> None:
     """Fold one micro-batch of entries into the article store.
 
@@ -166,31 +204,21 @@ def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: in
     batch touched gets its articles partition rewritten from all minima of
     that run, so a run split across batches ends up as one batch would make it.
     """
-    prepared = I.prepare_entries(spread(items))
-    cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
-    payload = F.struct(*ARTICLE_ORDER, F.col("title_clean").alias("title"),
-                       F.col("content_text").alias("content"), "date_iso",
-                       E.authors_text(F.col("authors"), F.col("author")).alias("authors"),
-                       "feed_source", E.resolved_link(F.col("link"), F.col("guid")).alias("link"),
-                       "published_at", "fetched_at")
-    minima = (cand.groupBy("universe", "run_id", "article_key").agg(F.min(payload).alias("a"))
-              .select("universe", "article_key", "a"))
+    minima = entry_minima(spread(items))
     _write_batch(minima, f"{out}/minima", batch_id)
-    stored = spark.read.parquet(f"{out}/minima").withColumn("run_id", F.col("a.run_id"))
+    stored = (read_written(spark, f"{out}/minima", _batch_schema(minima))
+              .withColumn("run_id", F.col("a.run_id")))
     # Runs this batch touched, read from what it just wrote, so entries are cleaned once.
     touched = (stored.filter(F.col("batch_id") == batch_id)
                .select("universe", "run_id").distinct())
     runs = (stored.filter(F.col("batch_id") <= batch_id)
-            .join(touched, ["universe", "run_id"], "left_semi"))
-    articles = (runs.groupBy("universe", "run_id", "article_key").agg(F.min("a").alias("a"))
-                .select("universe", "run_id", "article_key",
-                        *[F.col(f"a.{c}").alias(c) for c in I.ARTICLE_COLUMNS[3:]]))
-    write_partitioned(articles, f"{out}/articles", ["universe", "run_id"])
+            .join(touched, ["universe", "run_id"], "left_semi").drop("run_id"))
+    write_partitioned(run_articles(runs), f"{out}/articles", ["universe", "run_id"])
 
 
-def history_from_store(spark: SparkSession, out: str) -> DataFrame:
+def history_from_store(spark: SparkSession, out: str, minima_schema: StructType) -> DataFrame:
     """The history: per (universe, key) the article of the earliest run holding it."""
-    best = (spark.read.parquet(f"{out}/minima").groupBy("universe", "article_key")
+    best = (read_written(spark, f"{out}/minima", minima_schema).groupBy("universe", "article_key")
             .agg(F.min("a").alias("a")))
     return best.select("universe", "article_key", F.col("a.run_id").alias("run_id"),
                        *[F.col(f"a.{c}").alias(c) for c in I.ARTICLE_COLUMNS[3:]])
@@ -200,8 +228,9 @@ def item_stream(spark: SparkSession, tables_dir: str, out: str,
                 max_files: int | None = None) -> DataFrame:
     """Parsed entries read as a stream into articles and a duplicate-free history."""
     items = stream_table(spark, tables_dir, "feed_items", max_files)
+    minima_schema, _ = store_layouts(spark, items)
     _run(items, f"{out}/checkpoint", lambda b, i: absorb_entries(spark, b, out, i))
-    return history_from_store(spark, out)
+    return history_from_store(spark, out, minima_schema)
 
 
 def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
@@ -215,20 +244,25 @@ def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
     from feedloom.operators import fetches as FX
     from feedloom.sources import feeds as FD
 
+    def snapshot_entries(inspected: DataFrame) -> DataFrame:
+        return (FD.explode_entries(inspected)
+                .withColumn("item_id", F.col("fetch_id") * 100000 + F.col("entry_pos"))
+                .withColumn("pubdate", F.lit(None).cast("string")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         inspected = FD.inspect_snapshots(spread(batch), repair=True).checkpoint()
-        entries = FD.explode_entries(inspected).withColumn(
-            "item_id", F.col("fetch_id") * 100000 + F.col("entry_pos"))
-        for c in ("pubdate",):
-            entries = entries.withColumn(c, F.lit(None).cast("string"))
+        entries = snapshot_entries(inspected)
         _write_batch(entries, f"{out}/entries", batch_id)
         counts = FX.entry_counts(entries)
         classified = FX.classify_feeds(batch, inspected, counts)
         _write_batch(FX.feed_errors(classified), f"{out}/errors", batch_id)
         absorb_entries(spark, entries, out, batch_id)
 
-    _run(stream_table(spark, tables_dir, "fetch_log", max_files), f"{out}/checkpoint", handle)
-    return spark.read.parquet(f"{out}/articles").select(*I.ARTICLE_COLUMNS)
+    snapshots = stream_table(spark, tables_dir, "fetch_log", max_files)
+    planned = snapshot_entries(FD.inspect_snapshots(_empty_like(spark, snapshots), repair=True))
+    _, articles_schema = store_layouts(spark, planned)
+    _run(snapshots, f"{out}/checkpoint", handle)
+    return read_written(spark, f"{out}/articles", articles_schema).select(*I.ARTICLE_COLUMNS)
 
 
 # ---------------------------------------------------------------- registered jobs
