@@ -28,12 +28,16 @@ SCRIPT_STYLE = r"(?is)<(script|style)[^>]*>.*?</\1>"
 TAG = r"<[^>]+>"
 
 
-@pandas_udf(StringType())
-def decode_entities(values: pd.Series) -> pd.Series:
+def _decode_entities(values: pd.Series) -> pd.Series:
     """Decode HTML5 named, decimal and hex character references once."""
     return values.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
+# Deterministic in fact; marked otherwise so that a filter on cleaned text is not
+# pushed below the projection with a second copy of the Python call.
+decode_entities = pandas_udf(_decode_entities, StringType()).asNondeterministic()
+
+
 def strip_ws(col: Column) -> Column:
     """Remove Unicode white space at both ends, like Python's str.strip()."""
     return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")

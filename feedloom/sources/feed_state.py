@@ -36,8 +36,7 @@ def _entries(body):
     return out
 
 
-@pandas_udf(ArrayType(STATE_ENTRY))
-def parse_state_body(bodies: pd.Series) -> pd.Series:
+def _parse_state_body(bodies: pd.Series) -> pd.Series:
     """A saved state document to its entries; null when it is not a JSON object.
 
     A key written twice keeps its last value; non-string validators are null.
@@ -45,6 +44,10 @@ def parse_state_body(bodies: pd.Series) -> pd.Series:
     return bodies.map(_entries)
 
 
+# Deterministic in fact; marked otherwise so the optimizer never evaluates it twice.
+parse_state_body = pandas_udf(_parse_state_body, ArrayType(STATE_ENTRY)).asNondeterministic()
+
+
 def read_feed_state(cache_files: DataFrame) -> DataFrame:
     """Validators from each universe's latest saved file (by saved_at, then file_id).
 
@@ -54,7 +57,10 @@ def read_feed_state(cache_files: DataFrame) -> DataFrame:
     latest = (cache_files.groupBy("universe")
               .agg(F.max(F.struct("saved_at", "file_id", "body")).alias("f")))
     parsed = latest.select("universe", parse_state_body(F.col("f.body")).alias("entries"))
-    return (parsed.select("universe", F.explode("entries").alias("e"))
+    # Outer explode, then drop the null row: a plain explode lets the optimizer
+    # infer a filter on the parsed value and run the parser a second time.
+    return (parsed.select("universe", F.explode_outer("entries").alias("e"))
+            .filter(F.col("e").isNotNull())
             .select("universe", "e.url", "e.etag", "e.modified"))
 
 

@@ -266,11 +266,12 @@ def _inspect(raw, fmt, repair):
 
 
 def _inspect_udf(repair: bool):
-    @pandas_udf(DOCUMENT)
     def inspect(bodies: pd.Series, formats: pd.Series) -> pd.DataFrame:
         rows = [_inspect(b, f, repair) for b, f in zip(bodies, formats)]
         return pd.DataFrame(rows, columns=[f.name for f in DOCUMENT.fields])
-    return inspect
+    # The parse is deterministic; marking it otherwise keeps the optimizer from
+    # copying it into filters pushed below its projection, which would parse twice.
+    return pandas_udf(inspect, DOCUMENT).asNondeterministic()
 
 
 inspect_strict = _inspect_udf(False)
@@ -290,10 +291,16 @@ def inspect_snapshots(fetches: DataFrame, repair: bool = True) -> DataFrame:
 
 
 def explode_entries(inspected: DataFrame) -> DataFrame:
-    """One row per entry in document order, in the ``feed_items`` layout."""
+    """One row per entry in document order, in the ``feed_items`` layout.
+
+    The outer explode followed by a filter keeps the optimizer from inferring
+    a "has entries" filter on ``doc`` and pushing it below the parse, which
+    would run the parser twice.
+    """
     keep = [c for c in ("fetch_id", "universe", "run_id", "feed_pos", "url", "fetched_at")
             if c in inspected.columns]
-    rows = inspected.select(*keep, F.col("doc.feed_title").alias("feed_title"),
-                            F.posexplode("doc.entries").alias("entry_pos", "e"))
+    rows = (inspected.select(*keep, F.col("doc.feed_title").alias("feed_title"),
+                             F.posexplode_outer("doc.entries").alias("entry_pos", "e"))
+            .filter(F.col("entry_pos").isNotNull()))
     return rows.select(*keep, F.col("entry_pos").cast("long"), "feed_title",
                        *[F.col(f"e.{f.name}").alias(f.name) for f in ENTRY.fields])
