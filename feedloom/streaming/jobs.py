@@ -116,9 +116,12 @@ def activity_stream(spark: SparkSession, tables_dir: str, out: str, days: int =
     seen_schema = _batch_schema(keys(_empty_like(spark, triples)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = (read_written(spark, seen_path, seen_schema).filter(F.col("batch_id") < batch_id)
-                .select("universe", "window_start", "article_key"))
-        fresh = keys(batch).join(seen, ["universe", "window_start", "article_key"], "left_anti")
+        fresh = keys(batch)
+        if batch_id > 0:   # batch 0 has no earlier batches, even when it is retried
+            seen = (read_written(spark, seen_path, seen_schema)
+                    .filter(F.col("batch_id") < batch_id)
+                    .select("universe", "window_start", "article_key"))
+            fresh = fresh.join(seen, ["universe", "window_start", "article_key"], "left_anti")
         _write_batch(fresh, seen_path, batch_id)
 
     _run(triples, f"{out}/checkpoint", handle)
@@ -146,9 +149,13 @@ def feed_state_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = (ST.validator_updates(batch).groupBy("universe", "url")
                    .agg(F.max(F.struct("fetched_at", "fetch_id", "etag", "modified")).alias("u")))
-        stored = read_written(spark, state_path, state_schema).filter(F.col("batch_id") < batch_id)
-        last = stored.agg(F.max("batch_id")).first()[0]
-        prev = base if last is None else stored.filter(F.col("batch_id") == last).drop("batch_id")
+        prev = base
+        if batch_id > 0:   # batch 0 starts from the saved state, even when it is retried
+            stored = (read_written(spark, state_path, state_schema)
+                      .filter(F.col("batch_id") < batch_id))
+            last = stored.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                prev = stored.filter(F.col("batch_id") == last).drop("batch_id")
         merged = prev.join(updates, ["universe", "url"], "full_outer")
         newer = F.col("u").isNotNull() & (
             F.col("fetched_at").isNull()
