@@ -162,8 +162,7 @@ def repair_malformed_feeds(spark, tables_dir):
     """Entries recovered from malformed feed documents."""
     inspected = FD.inspect_snapshots(_snapshots(spark, tables_dir), repair=True)
     bad = inspected.filter(~F.col("doc.well_formed"))
-    return (FD.explode_entries(bad.withColumn("problem", F.col("doc.problem")))
-            .join(bad.select("fetch_id", F.col("doc.problem").alias("problem")), "fetch_id")
+    return (FD.explode_entries(bad.withColumn("problem", F.col("doc.problem")), ("problem",))
             .select("fetch_id", "entry_pos", "problem", "title", "link", "guid", "published",
                     "updated"))
 

@@ -290,15 +290,17 @@ def inspect_snapshots(fetches: DataFrame, repair: bool = True) -> DataFrame:
     return ok.withColumn("doc", udf(F.col("body"), F.col("format")))
 
 
-def explode_entries(inspected: DataFrame) -> DataFrame:
+def explode_entries(inspected: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry in document order, in the ``feed_items`` layout.
 
+    Columns named in ``extra`` are carried along after the fetch columns.
+
     The outer explode followed by a filter keeps the optimizer from inferring
     a "has entries" filter on ``doc`` and pushing it below the parse, which
     would run the parser twice.
     """
     keep = [c for c in ("fetch_id", "universe", "run_id", "feed_pos", "url", "fetched_at")
-            if c in inspected.columns]
+            if c in inspected.columns] + list(extra)
     rows = (inspected.select(*keep, F.col("doc.feed_title").alias("feed_title"),
                              F.posexplode_outer("doc.entries").alias("entry_pos", "e"))
             .filter(F.col("entry_pos").isNotNull()))
