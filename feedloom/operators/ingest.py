@@ -74,20 +74,25 @@ def build_articles(prepared: DataFrame, max_chars: int = 5000) -> DataFrame:
 
 
 def item_counters(prepared: DataFrame) -> DataFrame:
-    """Entry counters per (universe, run_id)."""
+    """Entry counters per (universe, run_id), in one pass over the entries.
+
+    Counts per key first (reduced map-side, so a hot key costs nothing extra),
+    then per run: a key with any gate-passing copy is one kept item and its
+    other passing copies are duplicates.
+    """
     passed = F.col("disposition").isin("kept", "truncated")
-    keys = (prepared.groupBy("universe", "run_id", "article_key")
-                    .agg(F.count_if(passed).alias("copies")))
-    kept = (keys.groupBy("universe", "run_id")
-                .agg(F.count_if(F.col("copies") > 0).alias("items_kept"),
-                     F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("items_duplicate")))
-    gate = (prepared.groupBy("universe", "run_id")
-                    .agg(F.count("*").alias("items_total"),
-                         F.count_if(F.col("disposition") == "empty").alias("items_skip_empty"),
-                         F.count_if(F.col("disposition") == "short").alias("items_skip_short"),
-                         F.count_if(F.col("disposition") == "long").alias("items_skip_long"),
-                         F.count_if(F.col("disposition") == "truncated").alias("items_truncated")))
-    return gate.join(kept, ["universe", "run_id"], "left")
+    per_key = (prepared.groupBy("universe", "run_id", "article_key")
+               .agg(F.count("*").alias("n"), F.count_if(passed).alias("copies"),
+                    *[F.count_if(F.col("disposition") == d).alias(d)
+                      for d in ("empty", "short", "long", "truncated")]))
+    return (per_key.groupBy("universe", "run_id")
+            .agg(F.sum("n").alias("items_total"),
+                 F.sum("empty").alias("items_skip_empty"),
+                 F.sum("short").alias("items_skip_short"),
+                 F.sum("long").alias("items_skip_long"),
+                 F.sum("truncated").alias("items_truncated"),
+                 F.count_if(F.col("copies") > 0).alias("items_kept"),
+                 F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("items_duplicate")))
 
 
 STATS_COLUMNS = ["urls_invalid", "urls_duplicate", "feeds_total", "feeds_ok", "feeds_error",
