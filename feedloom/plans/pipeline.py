@@ -17,6 +17,7 @@ from feedloom.operators import entries as E
 from feedloom.operators import fetches as FX
 from feedloom.operators import ingest as I
 from feedloom.operators import language as L
+from feedloom.session import shared_dir
 from feedloom.sinks import files as S
 from feedloom.sources import feed_state as ST
 from feedloom.sources import feeds as FD
@@ -67,9 +68,11 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     entries = (FD.explode_entries(docs)
                .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
                .withColumn("pubdate", F.lit(None).cast("string")))
+    # Checkpointed: articles and counters both read it, and cleaning is the costly part.
+    shared_dir(spark)
     prepared = I.prepare_entries(entries, min_chars=min_chars, max_chars=max_chars,
                                  long_action=long_action, accept_iso=accept_iso,
-                                 drop_script_style=drop_script_style)
+                                 drop_script_style=drop_script_style).checkpoint()
     articles = I.build_articles(prepared, max_chars)
     cols = list(I.ARTICLE_COLUMNS)
     if detect_lang:
