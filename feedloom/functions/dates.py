@@ -58,10 +58,10 @@ def _map_lookup(mapping: dict, key: Column) -> Column:
 
 
 def _numeric_offset(z: Column) -> Column:
-    """'+hhmm' style zone to seconds east of UTC."""
-    v = F.abs(z.cast("int"))
+    """'+hhmm' style zone to seconds east of UTC; null for an impossible zone."""
+    v = F.abs(z.try_cast("int"))
     sign = F.when(z.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    return sign * (F.floor(v / 100) * 3600 + (v % 100) * 60)
+    return F.when((v < 2400) & (v % 100 < 60), sign * (F.floor(v / 100) * 3600 + (v % 100) * 60))
 
 
 def _zone_offset(zone: Column) -> Column:
@@ -72,7 +72,7 @@ def _zone_offset(zone: Column) -> Column:
 
 def _instant(year, month, day, hour, minute, second, offset) -> Column:
     """Seconds since the epoch, or null when a field is out of range."""
-    year = year.cast("int")
+    year = year.try_cast("int")
     year = (F.when(year < 100, F.when(year > 68, year + 1900).otherwise(year + 2000))
             .otherwise(year))
     sec = F.coalesce(second.cast("int"), F.lit(0))

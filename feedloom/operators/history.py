@@ -31,15 +31,17 @@ def keyed(history: DataFrame) -> DataFrame:
                                                          F.col("date_iso")))
 
 
-def append_history(history: DataFrame) -> DataFrame:
+def append_history(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Replay of all runs into an empty history: per key, the row of the earliest run.
 
     Copies inside that run (a run appended twice) collapse to the smallest
     hist_id. Computed as one aggregate, which equals replaying runs in
     run_id order and appending only keys no other run holds; appending a run a
-    second time changes nothing.
+    second time changes nothing. ``columns`` names the columns to keep besides
+    the key, run_id and hist_id; no other is read or shuffled.
     """
-    rest = [c for c in HISTORY_COLUMNS if c not in ("universe", "article_key")]
+    wanted = HISTORY_COLUMNS if columns is None else ["run_id", "hist_id", *columns]
+    rest = [c for c in HISTORY_COLUMNS if c in wanted and c not in ("universe", "article_key")]
     best = (keyed(history).groupBy("universe", "article_key")
             .agg(F.min(F.struct(*rest)).alias("r")))
     return best.select("universe", "article_key", *[F.col(f"r.{c}").alias(c) for c in rest])
@@ -85,6 +87,18 @@ def active_window(hist: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
                     & (F.col("event_at") <= upper)))
 
 
+def recent_history(history: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """:func:`active_window` of the appended history.
+
+    The window's rows are chosen by keys and times alone; only their texts are
+    read into the aggregate.
+    """
+    times = append_history(history, ["published_at", "fetched_at"])
+    chosen = active_window(times, as_of, days).select("universe", "run_id", "hist_id")
+    rows = history.join(chosen, ["universe", "run_id", "hist_id"], "left_semi")
+    return active_window(append_history(rows), as_of, days)
+
+
 def run_time(run_id: Column) -> Column:
     """A run id 'YYYYMMDDTHHMMSSZ' as a UTC timestamp."""
     return F.to_timestamp(F.concat(run_id, F.lit("+0000")), "yyyyMMdd'T'HHmmss'Z'Z")

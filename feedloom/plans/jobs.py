@@ -24,7 +24,7 @@ from feedloom.operators import history as H
 from feedloom.operators import ingest as I
 from feedloom.operators import language as L
 from feedloom.plans.topics import TopicRefresh, clusters_as_of as stored_clusters_as_of
-from feedloom.session import fresh_dir, spread
+from feedloom.session import fresh_dir, shared_dir, spread
 from feedloom.sinks import files as S
 from feedloom.sources import feed_state as ST
 from feedloom.sources import feeds as FD
@@ -144,8 +144,10 @@ def classify_feeds(spark, tables_dir):
 
 def feed_errors(spark, tables_dir, out_dir=None):
     """Raised, failed and malformed fetches; also written as CSV per universe and run."""
-    errors = FX.feed_errors(_classified(spark, tables_dir))
     path = _out(spark, out_dir, "feed_errors")
+    shared_dir(spark)
+    # Checkpointed, so the documents are parsed once for the files and the result.
+    errors = FX.feed_errors(_classified(spark, tables_dir)).checkpoint()
     S.write_errors_csv(errors, path)
     return errors
 
@@ -351,8 +353,9 @@ def _history(spark, tables_dir):
     return table(spark, tables_dir, "article_history")
 
 
-def _deduped(spark, tables_dir):
-    return H.append_history(_history(spark, tables_dir))
+def _deduped(spark, tables_dir, *columns):
+    """One row per article, with the named columns or all."""
+    return H.append_history(_history(spark, tables_dir), list(columns) or None)
 
 
 def append_history(spark, tables_dir, out_dir=None):
@@ -363,24 +366,26 @@ def append_history(spark, tables_dir, out_dir=None):
 
 def active_window(spark, tables_dir, as_of: datetime = TOPIC_AS_OF, days: int = 7):
     """History articles of the recent window that feeds topic detection."""
-    return (H.active_window(_deduped(spark, tables_dir), as_of, days)
+    return (H.recent_history(_history(spark, tables_dir), as_of, days)
             .select("universe", "article_key", "hist_id", "title", "content", "event_at"))
 
 
 def history_as_of(spark, tables_dir, at: datetime = HISTORY_AT):
     """The history as it stood at ``at``: each universe's latest run then."""
-    return (H.history_as_of(_history(spark, tables_dir), at)
-            .select("universe", "run_id", "hist_id", "title", "feed_source"))
+    columns = ["universe", "run_id", "hist_id", "title", "feed_source"]
+    return H.history_as_of(_history(spark, tables_dir).select(*columns), at).select(*columns)
 
 
 def view_recent(spark, tables_dir, n: int = 20):
     """Most recent articles of each universe."""
-    return H.view_recent(_deduped(spark, tables_dir), n)
+    return H.view_recent(_deduped(
+        spark, tables_dir, "title", "feed_source", "published_at", "fetched_at"), n)
 
 
 def late_articles(spark, tables_dir):
     """Articles first stored more than a week after publication."""
-    return H.late_articles(_deduped(spark, tables_dir))
+    return H.late_articles(_deduped(
+        spark, tables_dir, "published_at", "fetched_at"))
 
 
 def distinct_articles_approx(spark, tables_dir):
@@ -390,7 +395,8 @@ def distinct_articles_approx(spark, tables_dir):
 
 def top_authors(spark, tables_dir, k: int = 10):
     """Most prolific authors of each universe."""
-    return H.top_authors(_deduped(spark, tables_dir), k)
+    return H.top_authors(_deduped(
+        spark, tables_dir, "authors"), k)
 
 
 def history_duplicates(spark, tables_dir):
@@ -400,12 +406,14 @@ def history_duplicates(spark, tables_dir):
 
 def articles_per_source_daily(spark, tables_dir):
     """Articles per source and day."""
-    return H.articles_per_source_daily(_deduped(spark, tables_dir))
+    return H.articles_per_source_daily(_deduped(
+        spark, tables_dir, "feed_source", "published_at", "fetched_at"))
 
 
 def syndicated_stories(spark, tables_dir):
     """Stories carried by several feeds of one universe."""
-    return H.syndicated_stories(_deduped(spark, tables_dir))
+    return H.syndicated_stories(_deduped(
+        spark, tables_dir, "title", "date_iso", "feed_source"))
 
 
 def export_articles_csv(spark, tables_dir, out_dir=None):
@@ -448,7 +456,7 @@ def language_mix(spark, tables_dir):
 # ---------------------------------------------------------------- topics
 
 def _topics(spark, tables_dir, as_of=TOPIC_AS_OF):
-    return TopicRefresh(_deduped(spark, tables_dir), as_of)
+    return TopicRefresh(_history(spark, tables_dir), as_of)
 
 
 def summarize(spark, tables_dir):
@@ -515,7 +523,7 @@ def clusters_as_of(spark, tables_dir, out_dir=None, at: datetime = CLUSTERS_AT,
                    refreshes=TOPIC_REFRESHES):
     """Topics as stored at ``at``, after running the given refreshes."""
     store = _out(spark, out_dir, "topics")
-    hist = _deduped(spark, tables_dir)
+    hist = _history(spark, tables_dir)
     for as_of in refreshes:
         TopicRefresh(hist, as_of).write(store)
     return stored_clusters_as_of(spark, store, at)
@@ -525,7 +533,7 @@ def match_clusters(spark, tables_dir, previous: datetime = utc(2026, 8, 8),
                    current: datetime = TOPIC_AS_OF):
     """Topic ids of the current refresh carried over from the previous one."""
     from feedloom.operators.topics import match_clusters as match
-    hist = _deduped(spark, tables_dir)
+    hist = _history(spark, tables_dir)
     new = TopicRefresh(hist, current).centroids
     old = TopicRefresh(hist, previous).centroids
     return match(new, old, current.strftime("%Y%m%dT%H%M%SZ"))

@@ -17,7 +17,7 @@ from feedloom.sinks.files import read_written, write_partitioned
 class TopicRefresh:
     """Lazily built stages of topic detection for one ``as_of``.
 
-    ``history`` is the deduplicated history (one row per universe and key).
+    ``history`` is the stored history; of repeated articles the first row counts.
     Stages reused by several later stages are checkpointed once.
     """
 
@@ -32,7 +32,7 @@ class TopicRefresh:
     @cached_property
     def window(self) -> DataFrame:
         # Checkpointed: it is small, while recomputing it re-aggregates the whole history.
-        return H.active_window(self.history, self.as_of, self.days).checkpoint()
+        return H.recent_history(self.history, self.as_of, self.days).checkpoint()
 
     @cached_property
     def summaries(self) -> DataFrame:

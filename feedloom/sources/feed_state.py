@@ -20,19 +20,31 @@ STATE_ENTRY = StructType([StructField("url", StringType()), StructField("etag",
                           StructField("modified", StringType())])
 
 
+def _not_json(name):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _plain(value):
+    """A validator as stored text; null if it is no string or holds half a character."""
+    if isinstance(value, str) and not any("\ud800" <= c <= "\udfff" for c in value):
+        return value
+    return None
+
+
 def _entries(body):
     try:
-        obj = json.loads(body) if isinstance(body, str) and body else None
-    except ValueError:
+        obj = (json.loads(body, parse_constant=_not_json) if isinstance(body, str) and body
+               else None)
+    except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):
         return None
     out = []
     for url, entry in obj.items():
         entry = entry if isinstance(entry, dict) else {}
-        etag, modified = entry.get("etag"), entry.get("modified")
-        out.append({"url": url, "etag": etag if isinstance(etag, str) else None,
-                    "modified": modified if isinstance(modified, str) else None})
+        if _plain(url) is not None:
+            out.append({"url": url, "etag": _plain(entry.get("etag")),
+                        "modified": _plain(entry.get("modified"))})
     return out
 
 

@@ -9,7 +9,6 @@ expensive step.
 
 from __future__ import annotations
 
-import codecs
 import html
 import re
 import xml.etree.ElementTree as ET
@@ -28,22 +27,34 @@ CONTENT_NS = "http://purl.org/rss/1.0/modules/content/"
 
 FEED_FORMATS = ("rss2", "atom", "rss1")
 
-# Skipped before the first element: byte-order mark (as ISO-8859-1 characters),
-# white space, XML declaration, comments, processing instructions and doctypes.
-_BOM = r"(?:\xEF\xBB\xBF)?"
-_SKIP = r"(?:\s|<\?.*?\?>|<!--.*?-->)*"
-_HTML_DOCTYPE = r"(?s)^" + _BOM + _SKIP + r"<!(?i:doctype)\s+(?i:html)"
-_FIRST_TAG = (r"(?s)^" + _BOM + r"(?:\s|<\?.*?\?>|<!--.*?-->|<![^>]*>)*"
-              r"<([A-Za-z_][-A-Za-z0-9_.]*(?::[A-Za-z_][-A-Za-z0-9_.]*)?)([^>]*)")
+# The first element, after white space and at most one XML declaration. Possessive
+# repeats of single characters run in constant stack space, however long the gap is.
+_TAG = r"<([A-Za-z_][-A-Za-z0-9_.]*+(?::[A-Za-z_][-A-Za-z0-9_.]*+)?)([^>]*+)"
+_FIRST_TAG = r"^\s*+(?:<\?[^>]*+>\s*+)?" + _TAG
+# Comments, processing instructions and doctypes with an internal subset.
+_PROLOG = (r"(?s)<!--.*?-->|<\?.*?\?>|<!(?i:doctype)(?!\s+(?i:html)\b)"
+           r"[^\[>]*+(?:\[.*?\]\s*+)?>")
+_HTML_DOCTYPE = r"^\s*+<!(?i:doctype)\s+(?i:html)\b"
+
+
+def _markup(body: Column) -> Column:
+    """The body as text in which ASCII markup can be read, whatever its encoding."""
+    text = F.decode(body, "ISO-8859-1")
+    wide = F.substring(body, 1, 2).isin(bytearray(b"\xff\xfe"), bytearray(b"\xfe\xff"))
+    return F.when(wide, F.regexp_replace(text, r"^..|\x00", "")).otherwise(
+        F.regexp_replace(text, r"^\xEF\xBB\xBF", ""))
 
 
 def feed_format(body: Column) -> Column:
     """'rss2', 'atom', 'rss1', 'html', 'empty' or 'other', from the first element.
 
-    Truncated or malformed bodies are still judged by their first element.
+    Truncated or malformed bodies are still judged by their first element, however
+    far into the body it stands. The prolog is only removed where one is in the way.
     """
-    text = F.decode(body, "ISO-8859-1")
-    head = F.substring(text, 1, 65536)
+    text = _markup(body)
+    direct = text.rlike(_FIRST_TAG)
+    head = F.when(direct, F.regexp_extract(text, _FIRST_TAG, 0)).otherwise(
+        F.regexp_replace(text, _PROLOG, ""))
     tag = F.regexp_extract(head, _FIRST_TAG, 1)
     attrs = F.regexp_extract(head, _FIRST_TAG, 2)
     prefix = F.regexp_extract(tag, r"^([^:]*):", 1)
@@ -52,7 +63,7 @@ def feed_format(body: Column) -> Column:
     ns = F.call_function("regexp_extract", attrs,
                          F.concat(F.lit(r"(?:^|\s)"), ns_attr,
                                   F.lit(r"\s*=\s*[\"']([^\"']*)[\"']")), F.lit(1))
-    return (F.when(body.isNull() | ~text.rlike(r"[^\s]"), F.lit("empty"))
+    return (F.when(body.isNull() | ~text.rlike(r"\S"), F.lit("empty"))
             .when(head.rlike(_HTML_DOCTYPE) | (F.lower(local) == "html"), F.lit("html"))
             .when((local == "rss") & (prefix == ""), F.lit("rss2"))
             .when((local == "feed") & (ns == ATOM_NS), F.lit("atom"))
@@ -147,46 +158,56 @@ def _entries_of(root):
 
 
 def _declared_encoding(raw: bytes) -> str:
+    """The encoding a byte-order mark or the XML declaration names, else UTF-8."""
+    if raw[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return "utf-16"
     m = _DECL_ENCODING.match(raw)
     return m.group(1).decode("ascii", "replace").lower() if m else "utf-8"
 
 
 def check_document(raw: bytes):
-    """(well_formed, problem, feed_title, entries) for one body; strict XML 1.0 rules."""
+    """(well_formed, problem, feed_title, entries) for one body; strict XML 1.0 rules.
+
+    The body is decoded first and parsed as text, so every encoding that Python
+    knows works. Any failure makes the document malformed and never ends the task.
+    """
     if raw is None or not raw.strip():
         return False, "empty body", None, []
     enc = _declared_encoding(raw)
     try:
-        codec = codecs.lookup(enc).name
+        text = raw.decode(enc)
     except LookupError:
         return False, f"unknown encoding {enc}", None, []
+    except ValueError as exc:
+        return False, (f"bytes not valid in declared encoding {enc}: "
+                       f"{getattr(exc, 'reason', exc)}"), None, []
     try:
-        raw.decode(codec)
-    except UnicodeDecodeError as exc:
-        return False, f"bytes not valid in declared encoding {enc}: {exc.reason}", None, []
-    try:
-        root = ET.fromstring(raw)
+        title, entries = _entries_of(ET.fromstring(text.removeprefix("\ufeff")))
     except ET.ParseError as exc:
         return False, f"not well-formed XML: {exc}", None, []
-    title, entries = _entries_of(root)
+    except (ValueError, RecursionError) as exc:
+        return False, f"cannot be parsed: {exc}", None, []
     return True, None, title, entries
 
 
 # Repair: references XML does not define, stray ampersands, unbound prefixes.
 _XML_REFS = {"amp", "lt", "gt", "quot", "apos"}
-_REF = re.compile(r"&(#\d+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]*;?)?")
+_REF = re.compile(r"<!\[CDATA\[.*?(?:\]\]>|\Z)|<!--.*?(?:-->|\Z)"
+                  r"|&(#\d+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]*;?)?", re.S)
 _ROOT_OPEN = re.compile(r"<(rss|feed|rdf:RDF|[A-Za-z_][\w.-]*:RDF)\b[^>]*>", re.S)
-_ITEM_BLOCK = {
-    "rss2": re.compile(r"<item\b[^>]*>.*?</item\s*>", re.S),
-    "rss1": re.compile(r"<item\b[^>]*>.*?</item\s*>", re.S),
-    "atom": re.compile(r"<entry\b[^>]*>.*?</entry\s*>", re.S),
-}
+_BLOCK = {name: re.compile(rf"(<{name}\b[^>]*>)(.*?)(</{name}\s*>|\Z)", re.S)
+          for name in ("item", "entry")}
+_ITEM_BLOCK = {"rss2": _BLOCK["item"], "rss1": _BLOCK["item"], "atom": _BLOCK["entry"]}
+_FIELD = re.compile(r"<([\w:.-]+)(?:\s[^>]*)?(?:/>|>.*?</\1\s*>)", re.S)
 _PREFIX_USE = re.compile(r"</?([A-Za-z_][\w.-]*):[A-Za-z_]")
 _KNOWN_PREFIXES = {"content": CONTENT_NS, "dc": DC_NS, "rdf": RDF_NS, "atom": ATOM_NS}
 
 
 def _fix_refs(text: str) -> str:
+    """Escape what XML does not define; CDATA stays as it is and comments go."""
     def repl(m):
+        if m.group(0).startswith("<"):
+            return m.group(0) if m.group(0).startswith("<![") else ""
         ref = m.group(1)
         if ref is None or not ref.endswith(";"):
             return "&amp;" + (ref or "")
@@ -203,7 +224,7 @@ def _decode_lenient(raw: bytes) -> str:
     for candidate in (enc, "utf-8", "windows-1252"):
         try:
             return raw.decode(candidate)
-        except (LookupError, UnicodeDecodeError):
+        except (LookupError, ValueError):
             continue
     return raw.decode("latin-1")
 
@@ -213,8 +234,8 @@ def repair_document(raw: bytes, fmt: str):
 
     The body is decoded leniently (declared encoding, else UTF-8, else
     windows-1252), undefined references and stray ampersands are escaped,
-    content prefixes are bound, and each complete item is parsed on its own
-    inside a copy of the root element, so a cut-off tail is dropped.
+    content prefixes are bound, and each item is parsed on its own inside a copy of
+    the root element. An item that is cut off keeps its complete fields.
     """
     if raw is None or fmt not in FEED_FORMATS:
         return None, []
@@ -238,17 +259,21 @@ def repair_document(raw: bytes, fmt: str):
     if title_m:
         try:
             title = _text(ET.fromstring(f"{opener}<t>{title_m.group(1)}</t>{closer}").find("t"))
-        except ET.ParseError:
+        except (ET.ParseError, ValueError, RecursionError):
             title = title_m.group(1)
     entries = []
-    for block in _ITEM_BLOCK[fmt].findall(text):
+    for start, inside, end in _ITEM_BLOCK[fmt].findall(text):
+        if not end:      # cut off: keep the fields that are complete
+            inside = "".join(m.group(0) for m in _FIELD.finditer(inside))
+            if not inside:
+                continue
+        block = start + inside + (end or f"</{start[1:].split()[0].rstrip('>')}>")
         wrapped = opener + (block if fmt != "rss2" else f"<channel>{block}</channel>") + closer
         try:
             root = ET.fromstring(wrapped)
-        except ET.ParseError:
+            entries.extend(_entries_of(root)[1])
+        except (ET.ParseError, ValueError, RecursionError):
             continue
-        _, found = _entries_of(root)
-        entries.extend(found)
     return title, entries
 
 

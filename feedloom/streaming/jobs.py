@@ -10,7 +10,7 @@ twice. Final tables are compactions of those per-batch outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,50 +55,36 @@ def _empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
     return spark.createDataFrame([], stream.schema)
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str],
-                    schema: StructType) -> DataFrame:
-    """Rows of the highest batch id per key (update-mode output compacted)."""
-    rows = read_written(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
-
-
 # ---------------------------------------------------------------- monitoring
 
 def fetch_error_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Fetches and errors per universe and UTC hour from the snapshot stream.
 
-    A one-day watermark on fetched_at bounds the aggregation state; updated
-    groups of each micro-batch are stored under the batch id and the latest
-    value per group is the result.
+    Each micro-batch stores its own counts under the batch id and the result is
+    their sum, so late rows count however late they are and no state is kept.
     """
     fetches = (stream_table(spark, tables_dir, "fetch_log")
-               .select("universe", "fetched_at", "status")
-               .withWatermark("fetched_at", "1 day"))
-    counts = (fetches.groupBy("universe", F.window("fetched_at", "1 hour").alias("w"))
-              .agg(F.count("*").alias("fetches"),
-                   F.count_if(F.col("status").isNull() | (F.col("status") >= 400))
-                   .alias("errors")))
+               .select("universe", "fetched_at", "status").withWatermark("fetched_at", "1 day"))
 
-    def updates(batch: DataFrame) -> DataFrame:
-        return batch.select("universe", F.col("w.start").alias("hour_start"), "fetches", "errors")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(updates(batch), f"{out}/updates", batch_id)
+    def counts(batch: DataFrame) -> DataFrame:
+        failed = F.col("status").isNull() | (F.col("status") >= 400)
+        return (batch.groupBy("universe", F.window("fetched_at", "1 hour").alias("w"))
+                .agg(F.count("*").alias("fetches"), F.count_if(failed).alias("errors"))
+                .select("universe", F.col("w.start").alias("hour_start"), "fetches", "errors"))
 
-    _run(counts, f"{out}/checkpoint", handle, "update")
-    schema = _batch_schema(updates(_empty_like(spark, counts)))
-    return (_latest_per_key(spark, f"{out}/updates", ["universe", "hour_start"], schema)
-            .select("universe", "hour_start", "fetches", "errors"))
+    _run(fetches, f"{out}/checkpoint",
+         lambda batch, batch_id: _write_batch(counts(batch), f"{out}/counts", batch_id))
+    schema = _batch_schema(counts(_empty_like(spark, fetches)))
+    return (read_written(spark, f"{out}/counts", schema).groupBy("universe", "hour_start")
+            .agg(F.sum("fetches").alias("fetches"), F.sum("errors").alias("errors")))
 
 
 def activity_stream(spark: SparkSession, tables_dir: str, out: str, days: int = 7) -> DataFrame:
     """Distinct articles per universe in sliding windows over the history stream.
 
-    Windows are ``days`` long and start at every UTC midnight. Keys are
-    deduplicated within a two-day watermark on event_at; each micro-batch
-    stores only (universe, window, key) triples no earlier batch stored, so
-    re-appearances and restarts never count twice.
+    Windows are ``days`` long and start at every UTC midnight. Each micro-batch
+    stores only (universe, window, key) triples no earlier batch stored, so late
+    rows count, and re-appearances and restarts never count twice.
     """
     hist = H.keyed(stream_table(spark, tables_dir, "article_history"))
     events = (hist.select("universe", "article_key", H.event_at().alias("event_at"))
@@ -106,8 +92,7 @@ def activity_stream(spark: SparkSession, tables_dir: str, out: str, days: int =
     triples = (events.select("universe", "article_key", "event_at",
                              F.window("event_at", f"{days} days", "1 day").alias("w"))
                .select("universe", "article_key", "event_at",
-                       F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-               .dropDuplicatesWithinWatermark(["universe", "article_key", "window_start"]))
+                       F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")))
     seen_path = f"{out}/seen"
 
     def keys(batch: DataFrame) -> DataFrame:
@@ -253,7 +238,7 @@ def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
 
     def snapshot_entries(inspected: DataFrame) -> DataFrame:
         return (FD.explode_entries(inspected)
-                .withColumn("item_id", F.col("fetch_id") * 100000 + F.col("entry_pos"))
+                .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
                 .withColumn("pubdate", F.lit(None).cast("string")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

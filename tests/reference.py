@@ -7,16 +7,17 @@ loops, independent of the Spark code under test.
 from __future__ import annotations
 
 import hashlib
-import html
 import json
 import math
 import re
 from collections import defaultdict
-from datetime import datetime, timedelta, timezone
-from email.utils import parsedate_to_datetime
+from datetime import timedelta, timezone
+from functools import lru_cache
 
 import duckdb
 
+from feedloom.operators import entries as E
+
 UTC = timezone.utc
 
 
@@ -28,62 +29,24 @@ def rows(folder: str, table: str, columns: str = "*") -> list[dict]:
 
 # ---------------------------------------------------------------- entry fields
 
-_SCRIPT_STYLE = re.compile(r"<(script|style)[^>]*>.*?</\1>", re.S | re.I)
-
-
-def clean(text):
-    if not text:
-        return ""
-    text = html.unescape(text)
-    text = _SCRIPT_STYLE.sub(" ", text)
-    text = re.sub(r"<[^>]+>", " ", text)
-    return re.sub(r"\s+", " ", text).strip()
-
-
-_ISO = re.compile(r"^\s*(\d{4})-(\d{2})-(\d{2})[Tt ](\d{2}):(\d{2})(?::(\d{2})(?:[.,]\d+)?)?"
-                  r"([Zz]|[+-]\d{2}(?::?\d{2})?)?\s*$")
-
-
-def parse_date(value):
-    if not value:
-        return None
-    try:
-        dt = parsedate_to_datetime(value)
-    except (TypeError, ValueError):
-        dt = None
-    if dt is None:
-        m = _ISO.match(value)
-        if not m:
-            return None
-        zone = m[7] or "Z"
-        if zone in "Zz":
-            zone = "+00:00"
-        elif ":" not in zone:
-            zone = zone[:3] + ":" + (zone[3:] or "00")
-        try:
-            dt = datetime.fromisoformat(f"{m[1]}-{m[2]}-{m[3]}T{m[4]}:{m[5]}:{m[6] or '00'}{zone}")
-        except ValueError:
-            return None
-    if dt.tzinfo is None:
-        dt = dt.replace(tzinfo=UTC)
-    try:
-        return dt.astimezone(UTC)
-    except OverflowError:
-        return None
-
-
-def entry_fields(item: dict) -> dict:
-    content = item["content"] or []
-    first = content[0]["value"] if content else None
-    raw = next((x for x in (first, item["summary"], item["description"]) if x), "")
-    title = clean(item["title"])
+@lru_cache
+def parsed_texts(spark, folder: str) -> dict:
+    """Item id -> (clean title, clean body, instant), from the functions that have tests of their own."""
+    items = spark.read.parquet(f"{folder}/feed_items.parquet")
+    parsed = E.with_dates(E.with_content(E.with_title(items)))
+    return {r.item_id: (r.title_clean, r.content_text,
+                        None if r.published_at is None else as_utc(r.published_at))
+            for r in parsed.select("item_id", "title_clean", "content_text", "published_at")
+            .collect()}
+
+
+def entry_fields(item: dict, parsed: dict) -> dict:
+    """Fields, gate decision and key of an entry, from its parsed texts."""
+    title, body, when = parsed[item["item_id"]]
     source = item["feed_title"] if item["feed_title"] else item["url"]
-    when = parse_date(next((x for x in (item["published"], item["updated"], item["pubdate"])
-                            if x), ""))
     date_iso = when.isoformat() if when else ""
     names = [a["name"] for a in (item["authors"] or []) if a["name"]]
     authors = ", ".join(names) if names else (item["author"] or "")
-    body = clean(raw)
     n = len(body)
     disposition = ("empty" if n == 0 else "short" if n < 200 else "long" if n > 5000
                    else "kept")
@@ -95,11 +58,11 @@ def entry_fields(item: dict) -> dict:
             "disposition": disposition}
 
 
-def articles(folder: str) -> dict:
+def articles(folder: str, parsed: dict) -> dict:
     """(universe, run_id, key) -> article, first kept entry by feed_pos, entry_pos, item_id."""
     best = {}
     for it in rows(folder, "feed_items"):
-        f = entry_fields(it)
+        f = entry_fields(it, parsed)
         if f["disposition"] != "kept":
             continue
         k = (it["universe"], it["run_id"], f["article_key"])

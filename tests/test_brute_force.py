@@ -62,7 +62,7 @@ def test_conditional_hit_rate(spark, folder):
 
 
 def test_ingest_from_items(spark, folder, tmp_path):
-    want = R.articles(folder)
+    want = R.articles(folder, R.parsed_texts(spark, folder))
     got = {(r.universe, r.run_id, r.article_key): r
            for r in jobs.ingest_from_items(spark, folder, str(tmp_path / "a")).collect()}
     assert set(got) == set(want)
@@ -78,7 +78,7 @@ def test_ingest_from_items(spark, folder, tmp_path):
 
 def test_dedupe_articles_and_stats(spark, folder):
     items = R.rows(folder, "feed_items")
-    fields = {it["item_id"]: R.entry_fields(it) for it in items}
+    fields = {it["item_id"]: R.entry_fields(it, R.parsed_texts(spark, folder)) for it in items}
     dd = {r.item_id: r for r in jobs.dedupe_articles(spark, folder).collect()}
     kept = [it for it in items if fields[it["item_id"]]["disposition"] == "kept"]
     assert set(dd) == {it["item_id"] for it in kept}
@@ -103,7 +103,7 @@ def test_dedupe_articles_and_stats(spark, folder):
 
 def test_gate_and_truncation(spark, folder):
     items = R.rows(folder, "feed_items")
-    fields = {it["item_id"]: R.entry_fields(it) for it in items}
+    fields = {it["item_id"]: R.entry_fields(it, R.parsed_texts(spark, folder)) for it in items}
     gate = {r.item_id: (r.n_chars, r.disposition)
             for r in jobs.gate_entries(spark, folder).collect()}
     assert gate == {i: (len(f["content"]), f["disposition"]) for i, f in fields.items()}
@@ -120,7 +120,7 @@ def test_new_entries_per_run(spark, folder):
     for it in items:
         k = (it["universe"], it["url"], it["run_id"])
         entries[k] += 1
-        keys[k].add(R.entry_fields(it)["article_key"])
+        keys[k].add(R.entry_fields(it, R.parsed_texts(spark, folder))["article_key"])
     want = {}
     for (u, url, run), ks in keys.items():
         earlier = set().union(*[v for (u2, url2, r2), v in keys.items()
@@ -185,7 +185,7 @@ def test_stale_feeds(spark, folder):
     cutoff = datetime(2026, 12, 1, tzinfo=UTC)
     newest = {}
     for it in R.rows(folder, "feed_items"):
-        when = R.entry_fields(it)["published_at"]
+        when = R.entry_fields(it, R.parsed_texts(spark, folder))["published_at"]
         k = (it["universe"], it["url"])
         if when is not None and (k not in newest or newest[k] is None or when > newest[k]):
             newest[k] = when

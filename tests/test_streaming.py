@@ -88,7 +88,7 @@ def test_item_stream_resumes_and_matches_batch(spark, sf001, tmp_path):
     got = {(r.universe, r.article_key): (r.run_id, r.title, r.content, r.date_iso)
            for r in streams.stream_ingest_items(spark, str(data), out).collect()}
     earliest = {}
-    for (u, run, key), a in sorted(R.articles(sf001).items()):
+    for (u, run, key), a in sorted(R.articles(sf001, R.parsed_texts(spark, sf001)).items()):
         earliest.setdefault((u, key), (run, a["title"], a["content"], a["date_iso"]))
     assert got == earliest
     again = {(r.universe, r.article_key) for r in
