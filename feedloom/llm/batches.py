@@ -8,11 +8,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 BLOCK_BYTES = 4 << 20
+BATCH_ROWS = 2_000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batch_rows(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at a time to Python in this session.
+
+    Spark's default of 10,000 is meant for short rows. Whole texts are long, and a
+    batch is held on both sides at once. A smaller setting is left as it is.
+    """
+    if not 0 < int(spark.conf.get(_ROWS_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_ROWS_SETTING, str(BATCH_ROWS))
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str,
@@ -35,6 +47,7 @@ def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.Array], list],
     arrays for an array of texts. Every row and every other column is kept; an
     input column named like a new one is replaced.
     """
+    limit_batch_rows(df.sparkSession)
     new = _parse_datatype_string(fields)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names]

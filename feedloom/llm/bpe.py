@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Encoded chunks that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 def byte_letters() -> list[str]:
