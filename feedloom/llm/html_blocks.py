@@ -1,8 +1,9 @@
 """Main text of web pages from flat text blocks.
 
 A page becomes a row of text blocks. Each has its word count, its share of linked
-words, the same of both neighbours, and the kind of page area around it. A decision
-tree trained on a small table of labelled blocks keeps the article's blocks.
+words, the same of both neighbours, the kind of page area around it, and how far a
+form or a telling class name sets it apart from the page's other text. A decision tree
+trained on a small table of labelled blocks keeps the article's blocks.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of page areas beside the article.
-BESIDE = frozenset("nav footer aside form dialog menu button".split())
-#: Words in a class, id or role that tell an area beside the article.
+BESIDE = frozenset("nav footer aside dialog menu button".split())
+#: Words in a class, id or role that hint at an area beside the article. Wrappers of a
+#: whole page can have them too, as in ``has-sidebar``.
 BESIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr "
@@ -35,6 +37,11 @@ BESIDE_NAMES = frozenset(
     "comments disqus respond reply replies related recommended widget toolbar pagination pager "
     "contentinfo complementary search copyright".split())
 
+#: Those of them by which an article element is a comment or an advert.
+REMARK_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo comment comments "
+    "disqus respond reply replies".split())
+
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
@@ -49,38 +56,51 @@ ARTICLE, BESIDE_AREA, PLAIN = 2, 0, 1
 
 
 class Block(NamedTuple):
-    """A text block: its text, words, linked words and area."""
+    """A text block: its text, words, linked words, area and innermost marked element."""
 
     text: str
     words: int
     linked: int
     area: int
+    mark: int
+
 
+def area_of(tag: str, attributes: str, outer: int) -> tuple[int, bool | None]:
+    """The area that an element opens inside another, and whether it is marked.
 
-def area_of(tag: str, attributes: str, outer: int) -> int:
-    """The area that an element opens inside another area."""
-    if outer == BESIDE_AREA or tag in BESIDE or (tag == "header" and outer != ARTICLE):
-        return BESIDE_AREA
+    A form or a telling name marks an element. An article or main element that is no
+    comment or advert opens the article anywhere, and for it the second value is None:
+    marks around it say nothing about its text.
+    """
+    named, hidden = set(), False
     if attributes and tag not in ("html", "body"):
-        if _HIDDEN.search(attributes):
-            return BESIDE_AREA
+        hidden = _HIDDEN.search(attributes) is not None
         for names in _NAMES.findall(attributes):
-            if not BESIDE_NAMES.isdisjoint(_WORD.findall(names.lower())):
-                return BESIDE_AREA
-    return ARTICLE if tag in ("article", "main") else outer
+            named |= BESIDE_NAMES.intersection(_WORD.findall(names.lower()))
+    if hidden or tag in BESIDE or (tag == "header" and outer != ARTICLE):
+        return BESIDE_AREA, False
+    if tag in ("article", "main") and REMARK_NAMES.isdisjoint(named):
+        return ARTICLE, None
+    return outer, bool(named) or tag == "form"
+
 
+def text_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """All text blocks of a page in order, white space made one space, and its marks.
 
-def text_blocks(page: str) -> list[Block]:
-    """All text blocks of a page in order, white space made one space."""
+    Marked elements are numbered from 1; the list has the marked element around each,
+    or 0 for none.
+    """
     blocks: list[Block] = []
-    opened: list[tuple[str, int]] = []
-    area, in_link, run, linked = PLAIN, False, [], 0
+    opened: list[tuple[str, int, int]] = []
+    outer_marks = [0]
+    area, mark, in_link, run, linked = PLAIN, 0, False, [], 0
 
     def close():
         nonlocal run, linked
         words = "".join(run).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), area))
+            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), area,
+                                mark))
         run, linked = [], 0
 
     def say(piece):
@@ -109,20 +129,26 @@ def text_blocks(page: str) -> list[Block]:
         if match[2]:
             for k in range(len(opened) - 1, -1, -1):
                 if opened[k][0] == tag:
-                    area = opened[k][1]
+                    area, mark = opened[k][1:]
                     del opened[k:]
                     break
         elif tag not in VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
-            opened.append((tag, area))
-            area = area_of(tag, match[4], area)
+            opened.append((tag, area, mark))
+            area, marked = area_of(tag, match[4], area)
+            if marked:
+                outer_marks.append(mark)
+                mark = len(outer_marks) - 1
+            elif marked is None:
+                mark = 0
             in_link = False
     say(page[at:])
     close()
-    return blocks
+    return blocks, outer_marks
 
 
 #: Labelled blocks: each line is a page, each entry is area, words, linked words and
 #: + for the article's text or - for anything else. Areas: a article, b beside, p plain.
+#: Capitals after the area are the marked elements around a block, the outermost first.
 LABELLED = """
 b6/6- b12/0- a9/0+ a80/2+ a3/0+ a45/0+ b14/2-
 b1/1- b1/1- b9/0- a7/0+ a2/0+ a120/6+ a1/0+ a60/0+ b10/0-
@@ -140,14 +166,47 @@ b2/2- a3/0+ a8/0+ a4/0+ a5/0+ b11/0-
 p120/0+
 p6/0+ p30/0+
 a2/0+ b6/0-
+pF4/4- pF3/3- pF8/0+ pF70/2+ pF4/0+ pF55/0+ pFC14/0- pFC40/0- pFS6/5- pF3/3-
+pN14/0- pW9/0+ pW60/1+ pW35/0+ pW80/4+ pWS5/5- pWS20/2- pWC30/0- pWC12/0-
+pN45/1- pW7/0+ pW90/3+ pW3/0+ pW40/0+ pW65/0+ p3/1- b12/0-
+p9/0+ p70/1+ p50/0+ pC3/0- pC60/0- pC90/0- pC45/1- pC70/0- pC35/0-
+pN14/0- a7/0+ a60/1+ aA3/0- a40/0+ aA25/1- a3/0+ pC15/0- pC55/0- b9/0-
+a8/0+ a90/2+ a45/0+ aC30/0- aC70/0- aC8/0- aS12/3-
+pW20/1- a9/0+ a80/2+ a5/0+ a50/0+ pW30/0- pWS40/1- pF2/0-
+pF120/0+
+pW6/0+ pW30/0+ pW25/1+
+p8/0+ p60/1+ p45/0+ pC80/0- pC120/0- pC90/0- pC200/2- pC150/0- pC60/0- pC240/0-
+pN60/2- pN90/0- pW9/0+ pW80/1+ pW90/3+ pW70/0+ pWC20/0- b12/1-
 """
 
 
-def block_features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
-    """Area, words and link share of (area, words, linked) blocks, and both of each neighbour."""
-    own = np.array([[a, w, k / w] for a, w, k in blocks]).reshape(-1, 3)
+def set_apart(blocks: list[tuple[int, int, int, int]], outer_marks: list[int]) -> np.ndarray:
+    """Two shares of the page's text for each (area, words, linked, mark) block.
+
+    The first is that of text around the block's marked element: in the marked elements
+    outside it, or in none. The second is all text that its marked element does not hold.
+    Both are small if the mark is on a wrapper of the article. Text is words without
+    links that are not in an area beside the article.
+    """
+    own = [0] * len(outer_marks)
+    for area, words, linked, mark in blocks:
+        own[mark] += (words - linked) * (area != BESIDE_AREA)
+    total = max(sum(own), 1)
+    around, held = [0] * len(own), own.copy()
+    for mark in range(1, len(own)):
+        around[mark] = around[outer_marks[mark]] + own[outer_marks[mark]]
+    for mark in range(len(own) - 1, 0, -1):
+        if outer_marks[mark]:
+            held[outer_marks[mark]] += held[mark]
+    return np.array([[around[m] / total, 1 - held[m] / total] if m else [0, 0]
+                     for *_, m in blocks]).reshape(-1, 2)
+
+
+def block_features(blocks: list[tuple[int, int, int, int]], outer_marks: list[int]) -> np.ndarray:
+    """Area, words and link share of blocks, the last two of each neighbour, and ``set_apart``."""
+    own = np.array([[a, w, k / w] for a, w, k, _ in blocks]).reshape(-1, 3)
     around = np.vstack([[0, 0, 0], own, [0, 0, 0]])
-    return np.hstack([own, around[:-2, 1:], around[2:, 1:]])
+    return np.hstack([own, around[:-2, 1:], around[2:, 1:], set_apart(blocks, outer_marks)])
 
 
 def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 5, least: int = 2):
@@ -179,22 +238,24 @@ def train(labelled: str = LABELLED):
     """The tree for a table of labelled blocks in the form of ``LABELLED``."""
     rows, keep = [], []
     for line in labelled.split("\n"):
-        found = re.findall(r"([abp])(\d+)/(\d+)([+-])", line)
+        found = re.findall(r"([abp])([A-Z]*)(\d+)/(\d+)([+-])", line)
         if found:
-            rows.append(block_features([("bpa".index(a), int(w), int(k))
-                                        for a, w, k, _ in found]))
+            marks = sorted({m[:k] for _, m, *_ in found for k in range(len(m) + 1)})
+            rows.append(block_features([("bpa".index(a), int(w), int(k), marks.index(m))
+                                        for a, m, w, k, _ in found],
+                                       [marks.index(m[:-1]) for m in marks]))
             keep += [sign == "+" for *_, sign in found]
     return grow(np.vstack(rows), np.array(keep))
 
 
 def main_text(page: str | None, tree) -> str:
     """The kept blocks of a page, joined by a space."""
-    blocks = text_blocks(page or "")
+    blocks, outer_marks = text_blocks(page or "")
     if not blocks:
         return ""
     kept = []
-    for block, row in zip(blocks, block_features([(b.area, b.words, b.linked)
-                                                  for b in blocks]).tolist()):
+    rows = block_features([(b.area, b.words, b.linked, b.mark) for b in blocks], outer_marks)
+    for block, row in zip(blocks, rows.tolist()):
         node = tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] <= node[1] else node[3]
