@@ -43,7 +43,8 @@ REMARK_NAMES = frozenset(
     "disqus respond reply replies".split())
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"'/]|"[^"]*"|'[^']*'|/(?!>))*+/>"""
+    rf"|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
