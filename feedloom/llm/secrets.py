@@ -24,7 +24,9 @@ PATTERNS = {
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET) + 1
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}"
-RANDOM = r"[A-Za-z0-9+_=-]{20,}"
+#: Strings that can hold a random one, and the pieces of them between slashes.
+RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
+PIECE = r"[A-Za-z0-9+_=-]{20,}"
 
 SPAN = "struct<start:int,kind:string,end:int,value:string>"
 
@@ -97,7 +99,8 @@ def train(samples: DataFrame, random_share: float = 0.5, ordinary_share: float =
     ``samples`` has ``value`` and ``secret``. Pairs are counted in Spark; at most one
     count for each pair and label comes to the driver. Each model is
     mixed with a share of the uniform one; that of secrets is large, because a random
-    string can hold any pair. Characters that ordinary strings never had say nothing.
+    string can hold any pair. Characters that ordinary strings never had say nothing. Nor do
+    slashes: any two names can meet at one in a path.
     Without samples all are 0.
     """
     pairs = (samples.filter(F.length("value") > 1)
@@ -109,7 +112,7 @@ def train(samples: DataFrame, random_share: float = 0.5, ordinary_share: float =
     counts = {True: {}, False: {}}
     for row in pairs.filter("secret is not null").collect():
         counts[row["secret"]][row["a"], row["b"]] = row["count"]
-    known = {c for pair in counts[False] for c in pair}
+    known = {c for pair in counts[False] for c in pair} - {ALPHABET.index("/") + 1}
     ratio = []
     for a in range(STATES):
         total = {k: sum(c.get((a, b), 0) for b in range(STATES)) for k, c in counts.items()}
@@ -129,29 +132,73 @@ def likelihood_ratio(value: Column, model: list[float]) -> Column:
         lambda total, i: total + F.get(table, state(value, i - 1) * STATES + state(value, i)))
 
 
+def with_value(value: Column, use) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def random_part(span: Column, model: list[float], least_ratio: float) -> Column:
+    """The span of those neighbouring pieces between slashes that together look most random.
+
+    A secret can hold slashes and can also stand in a path, whose names are left out here.
+    Pieces of up to three characters tell little and stay with a random neighbour.
+    """
+    zero = F.lit(0.0)
+    first = F.struct(F.lit(0).alias("at"), F.lit(0).alias("begin"), zero.alias("sum"),
+                     zero.alias("best"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+
+    def step(acc: Column, piece: Column) -> Column:
+        size = F.length(piece)
+        gain = likelihood_ratio(piece, model) - least_ratio * size
+        run = F.struct(
+            F.when(acc["sum"] < 0, acc["at"]).otherwise(acc["begin"]).alias("begin"),
+            (F.greatest(acc["sum"], zero) + with_value(gain, lambda g: F.when(
+                size < 4, F.greatest(g, zero)).otherwise(g))).alias("sum"))
+        return with_value(run, lambda r: F.struct(
+            (acc["at"] + size + 1).alias("at"), r["begin"].alias("begin"), r["sum"].alias("sum"),
+            F.greatest(acc["best"], r["sum"]).alias("best"),
+            F.when(r["sum"] >= acc["best"], r["begin"]).otherwise(acc["start"]).alias("start"),
+            F.when(r["sum"] >= acc["best"], acc["at"] + size).otherwise(acc["end"]).alias("end")))
+
+    return with_value(F.aggregate(F.split(span["value"], "/"), first, step), lambda p: F.struct(
+        (span["start"] + p["start"]).alias("start"), span["kind"].alias("kind"),
+        (span["start"] + p["end"]).alias("end"),
+        F.substring(span["value"], p["start"] + 1, p["end"] - p["start"]).alias("value")))
+
+
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text",
                  least_ratio: float = 0.7) -> DataFrame:
     """Add ``secrets``, an array of (start, kind, end, value) by start, to every row.
 
     Kinds are those of the patterns and ``random``: a string of at least twenty
-    identifier characters, letters and digits among them, whose ratio is at least
-    ``least_ratio`` for each character and that overlaps no other span. Ends are exclusive. A null or
-    empty text has no secrets.
+    identifier characters or slashes, letters and digits among them, whose ratio is at
+    least ``least_ratio`` for each character and that overlaps no other span. Ends are
+    exclusive. A null or empty text has no secrets.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     mixed = r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])"
-    random = F.filter(matches(source, RANDOM, "random"), lambda s: s["value"].rlike("^" + mixed)
-                      & (likelihood_ratio(s["value"], model)
-                         >= least_ratio * F.length(s["value"])))
+    looks_random = lambda s: s["value"].rlike("^" + mixed) & (
+        likelihood_ratio(s["value"], model) >= least_ratio * F.length(s["value"]))
+
+    def apart(spans: Column, taken: str) -> Column:
+        return F.filter(spans, lambda r: ~F.exists(taken, lambda b: (
+            b["start"] < r["end"]) & (r["start"] < b["end"])))
+
+    parts = F.filter(
+        F.transform(matches(source, RANDOM, "random"),
+                    lambda s: random_part(s, model, least_ratio)),
+        lambda s: (F.length(s["value"]) >= 20) & looks_random(s))
+    # A path can hold more than one secret; the others are found piece by piece.
+    pieces = F.filter(matches(source, PIECE, "random"), looks_random)
     kinds = F.array(*map(F.lit, PATTERNS))
     order = lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]).alias("rank"),
                                s.alias("span"))
-    return (docs.withColumn("_base_", base_spans(source)).withColumn("_random_", random)
-            .withColumn("secrets", F.transform(F.array_sort(F.transform(F.concat(
-                "_base_", F.filter("_random_", lambda r: ~F.exists("_base_", lambda b: (
-                    b["start"] < r["end"]) & (r["start"] < b["end"])))), order)),
-                lambda s: s["span"]))
-            .drop("_base_", "_random_"))
+    return (docs.withColumn("_base_", base_spans(source))
+            .withColumn("_found_", F.concat("_base_", apart(parts, "_base_")))
+            .withColumn("_found_", F.concat("_found_", apart(pieces, "_found_")))
+            .withColumn("secrets", F.transform(F.array_sort(F.transform("_found_", order)),
+                                               lambda s: s["span"]))
+            .drop("_base_", "_found_"))
 
 
 def span_list(spans: Column) -> Column:
