@@ -1,6 +1,6 @@
 """From raw documents to token ids for training, in five stages.
 
-Documents without a language go, one document of each group of near-duplicates stays,
+Documents without a letter go, one document of each group of near-duplicates stays,
 documents with benchmark passages go, secrets are masked, and the rest is encoded.
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it kept; all but the
 last return the columns of ``documents``.
@@ -17,10 +17,14 @@ from feedloom.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language and name the language where it is missing."""
+    """Drop texts without a letter and name the language where it is missing.
+
+    It stays null if no document has a language to learn from.
+    """
     known = language_codes.identify(docs, language_codes.train(docs))
-    return (known.filter(F.col("lang_pred") != language_codes.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    named = F.when(F.col("lang_pred") != language_codes.UNKNOWN, F.col("lang_pred"))
+    return (known.filter(F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", named)).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
