@@ -8,7 +8,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import bpe, decontaminate, language_codes, near_dup, secrets
@@ -30,14 +30,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id one is kept; without an id, one of each text.
+    Groups are made of texts, not ids: different texts that share an id, or have none, count
+    as different documents.
     """
-    groups = near_dup.near_duplicate_groups(docs, shingle=3, max_bits=3)
-    extra = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return (docs.join(extra, "doc_id", "left_anti")
-            .withColumn("_copy_", F.row_number().over(same.orderBy("text")))
-            .filter("_copy_ = 1").select(docs.columns))
+    keyed = docs.withColumn("_key_", F.xxhash64("text"))
+    groups = near_dup.near_duplicate_groups(keyed, "_key_", shingle=3, max_bits=3)
+    # A row for each text, then for each group.
+    ids = keyed.groupBy("_key_").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("id"))
+    first = (groups.select(F.col("doc_id").alias("_key_"), "component_id").distinct()
+             .join(ids, "_key_").groupBy("component_id").agg(F.min(F.struct("id", "_key_")).alias("f"))
+             .select(F.col("f.id.doc_id").alias("_id_"), F.col("f._key_").alias("_first_")))
+    return (keyed.join(first, (F.col("_key_") == F.col("_first_"))
+                       & F.col("doc_id").eqNullSafe(F.col("_id_")))
+            .dropDuplicates(["_key_"]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedloom.llm import decontaminate, kneser_ney, near_dup, simhash
 from feedloom.session import fresh_dir
 
@@ -60,6 +61,16 @@ def test_near_duplicate_groups(docs):
     assert near_dup.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    other = " ".join(reversed(LONG.split()))
+    rows = [(1, LONG), (1, other), (1, LONG), (2, LONG), (3, other), (None, "one two"),
+            (None, "three four five"), (None, "one two"), (None, LONG), (4, "five six"), (5, "five six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(1, LONG), (1, other), (None, "one two"), (None, "three four five"), (4, "five six")])
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 5, 8])
 def test_close_values_meet_at_an_anchor(max_bits):
     for _ in range(40):
