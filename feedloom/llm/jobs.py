@@ -97,7 +97,9 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, and of each with its last half taken from the next one.
 
-    Shows how likeness of fingerprints follows likeness of texts.
+    Shows how likeness of fingerprints follows likeness of texts. For documents whose id is
+    divisible by 100, ``n_close`` is the number of distinct fingerprints in the table within
+    three bits of their own, itself included; for others it is null.
     """
     pairs = simhash.with_next(table(spark, tables_dir, "documents", "doc_id", "text"),
                               "doc_id", "text")
@@ -118,12 +120,16 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
         pick("edited", "sha256").alias("edited_sha256"), pick("own", "fp").alias("fp"),
         pick("edited", "fp").alias("edited_fp")).checkpoint()
     after = rows.groupBy(F.col("doc_id").alias("next_key")).agg(F.max("fp").alias("next_fp"))
+    searched = rows.filter(F.col("doc_id") % 100 == 0).select("doc_id", "fp").distinct()
+    close = (simhash.search(rows, searched).groupBy(F.col("query_fp").alias("fp"))
+             .agg(F.count("*").alias("n_close")))
+    close = searched.join(close, "fp").groupBy("doc_id").agg(F.max("n_close").alias("n_close"))
     digits = lambda fp: F.lpad(F.lower(F.hex(fp)), 16, "0")
-    return rows.join(after, "next_key", "left").select(
+    return rows.join(after, "next_key", "left").join(close, "doc_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", digits("fp").alias("fingerprint"),
         digits("edited_fp").alias("edited_fingerprint"),
         simhash.likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
-        simhash.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"))
+        simhash.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"), "n_close")
 
 
 def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedloom.llm import decontaminate, kneser_ney, near_dup, simhash
+from feedloom.llm import decontaminate, jobs, kneser_ney, near_dup, simhash
 from feedloom.session import fresh_dir
 
 # Texts made up for the tests: nulls, empty and wordless texts, copies and near copies.
@@ -113,6 +113,15 @@ def test_simhash_search_finds_all(spark):
     assert {(r.query_fp, r.fp, r.bits) for r in found} == want
 
 
+def test_close_fingerprints_are_counted(spark, sf001):
+    rows = jobs.fingerprint_edits(spark, sf001).collect()
+    prints = np.array([int(p, 16) for p in {r.fingerprint for r in rows}], np.uint64)
+    for r in rows:
+        own = np.uint64(int(r.fingerprint, 16))
+        assert r.n_close == (None if r.doc_id % 100 else
+                             (np.bitwise_count(prints ^ own) <= 3).sum())
+
+
 def test_simhash_votes_and_next_text(spark, docs):
     pairs = simhash.with_next(docs, "doc_id", "text")
     rows = {r.key: r for r in pairs.collect()}
