@@ -59,7 +59,7 @@ def _map_lookup(mapping: dict, key: Column) -> Column:
 
 def _numeric_offset(z: Column) -> Column:
     """'+hhmm' style zone to seconds east of UTC; null for an impossible zone."""
-    v = F.abs(z.try_cast("int"))
+    v = F.abs(z.try_cast("int").cast("bigint"))   # the smallest int has no absolute int
     sign = F.when(z.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     return F.when((v < 2400) & (v % 100 < 60), sign * (F.floor(v / 100) * 3600 + (v % 100) * 60))
 

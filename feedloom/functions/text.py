@@ -7,6 +7,7 @@ needs the full HTML5 reference table and runs as an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,9 +29,23 @@ SCRIPT_STYLE = r"(?is)<(script|style)[^>]*>.*?</\1>"
 TAG = r"<[^>]+>"
 
 
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+
+
+def unescape(text: str) -> str:
+    """Decode HTML5 named, decimal and hex character references once.
+
+    A number beyond Unicode gives U+FFFD, however many digits it has; Python itself
+    refuses to read very long numbers.
+    """
+    if "&" not in text:
+        return text
+    return html.unescape(_LONG_REFERENCE.sub(
+        lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), text))
+
+
 def _decode_entities(values: pd.Series) -> pd.Series:
-    """Decode HTML5 named, decimal and hex character references once."""
-    return values.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
+    return values.map(lambda v: unescape(v) if isinstance(v, str) else v)
 
 
 # Deterministic in fact; marked otherwise so that a filter on cleaned text is not

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import (ArrayType, BooleanType, StringType, StructField, StructType)
 
+from feedloom.functions.text import unescape
+
 ATOM_NS = "http://www.w3.org/2005/Atom"
 RSS1_NS = "http://purl.org/rss/1.0/"
 RDF_NS = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -198,7 +201,7 @@ _ROOT_OPEN = re.compile(r"<(rss|feed|rdf:RDF|[A-Za-z_][\w.-]*:RDF)\b[^>]*>", re.
 _BLOCK = {name: re.compile(rf"(<{name}\b[^>]*>)(.*?)(</{name}\s*>|\Z)", re.S)
           for name in ("item", "entry")}
 _ITEM_BLOCK = {"rss2": _BLOCK["item"], "rss1": _BLOCK["item"], "atom": _BLOCK["entry"]}
-_FIELD = re.compile(r"<([\w:.-]+)(?:\s[^>]*)?(?:/>|>.*?</\1\s*>)", re.S)
+_MARKUP = re.compile(r"<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([A-Za-z_][\w:.-]*+)([^<>]*+)>", re.S)
 _PREFIX_USE = re.compile(r"</?([A-Za-z_][\w.-]*):[A-Za-z_]")
 _KNOWN_PREFIXES = {"content": CONTENT_NS, "dc": DC_NS, "rdf": RDF_NS, "atom": ATOM_NS}
 
@@ -212,9 +215,11 @@ def _fix_refs(text: str) -> str:
         if ref is None or not ref.endswith(";"):
             return "&amp;" + (ref or "")
         name = ref[:-1]
-        if name.startswith("#") or name in _XML_REFS:
+        if name in _XML_REFS:
             return "&" + ref
-        decoded = html.unescape("&" + ref)
+        decoded = unescape("&" + ref)
+        if name.startswith("#") and decoded not in ("", "\ufffd"):
+            return "&" + ref         # a character that XML allows
         return "&amp;" + ref if decoded == "&" + ref else html.escape(decoded, quote=False)
     return _REF.sub(repl, text)
 
@@ -229,6 +234,33 @@ def _decode_lenient(raw: bytes) -> str:
     return raw.decode("latin-1")
 
 
+def _complete_fields(inside: str) -> str:
+    """The elements of a cut-off entry that were closed before the cut, in order.
+
+    Only direct children count. Text in a CDATA section is never markup, closed or not.
+    """
+    fields, opened, open_names = [], [], Counter()
+    for m in _MARKUP.finditer(inside):
+        closing, name, rest = m.groups()
+        if name is None:
+            continue
+        if not closing and not rest.endswith("/"):
+            opened.append((name, m.start()))
+            open_names[name] += 1
+            continue
+        start = m.start()
+        if closing:
+            if not open_names[name]:
+                continue
+            last = None
+            while last != name:      # an unclosed element ends with the one around it
+                last, start = opened.pop()
+                open_names[last] -= 1
+        if not opened:
+            fields.append(inside[start:m.end()])
+    return "".join(fields)
+
+
 def repair_document(raw: bytes, fmt: str):
     """Recover complete entries from a malformed feed document, as a tolerant parser would.
 
@@ -264,7 +296,7 @@ def repair_document(raw: bytes, fmt: str):
     entries = []
     for start, inside, end in _ITEM_BLOCK[fmt].findall(text):
         if not end:      # cut off: keep the fields that are complete
-            inside = "".join(m.group(0) for m in _FIELD.finditer(inside))
+            inside = _complete_fields(inside)
             if not inside:
                 continue
         block = start + inside + (end or f"</{start[1:].split()[0].rstrip('>')}>")

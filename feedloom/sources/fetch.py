@@ -39,7 +39,10 @@ class Response:
 
 
 class HttpTransport:
-    """Plain HTTP(S) GET with conditional headers and a real socket timeout."""
+    """Plain HTTP(S) GET with conditional headers.
+
+    The timeout bounds each wait for the server and the whole fetch.
+    """
 
     def __init__(self, user_agent: str = "feedloom/0.1"):
         self.user_agent = user_agent
@@ -51,13 +54,29 @@ class HttpTransport:
         if request.get("if_modified_since"):
             headers["If-Modified-Since"] = request["if_modified_since"]
         req = urllib.request.Request(request["url"], headers=headers)
+        deadline = time.monotonic() + timeout
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return Response(resp.status, resp.read(), resp.headers.get("Content-Type"),
-                                resp.headers.get("ETag"), resp.headers.get("Last-Modified"))
+            resp = urllib.request.urlopen(req, timeout=timeout)
         except urllib.error.HTTPError as exc:
-            return Response(exc.code, exc.read() or b"", exc.headers.get("Content-Type"),
-                            exc.headers.get("ETag"), exc.headers.get("Last-Modified"))
+            resp = exc
+        with resp:
+            return Response(resp.status, read_until(resp, deadline),
+                            resp.headers.get("Content-Type"), resp.headers.get("ETag"),
+                            resp.headers.get("Last-Modified"))
+
+
+def read_until(stream, deadline: float) -> bytes:
+    """The whole body; raises once ``deadline`` (on the monotonic clock) has passed.
+
+    Reads what has arrived, so a server that sends a few bytes at a time cannot hold
+    the task for longer than that.
+    """
+    parts = []
+    while part := stream.read1(1 << 16):
+        parts.append(part)
+        if time.monotonic() > deadline:
+            raise TimeoutError("the response took too long")
+    return b"".join(parts)
 
 
 def _fetch_partition(make_transport: Callable, run_id: str, timeout: float):
