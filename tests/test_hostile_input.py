@@ -81,4 +81,4 @@ def test_repair_keeps_an_entry_with_an_impossible_reference():
     feed = ('<rss><channel><item><title>a &#' + "9" * 5000 + '; &#1;b &#38; c & d</title></item>'
             '</channel></rss>')
     _, entries = repair_document(feed.encode(), "rss2")
-    assert [e["title"] for e in entries] == ["a � b & c & d".replace("� b", "� b")]
+    assert [e["title"] for e in entries] == ["a � b & c & d"]
