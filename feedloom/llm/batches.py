@@ -99,8 +99,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_runs(texts: pa.Array, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts with A-Z in lower case, and the first word of each text.
+def word_runs(texts: pa.Array, inside: np.ndarray,
+              lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, A-Z in lower case unless told not to, and each text's first word.
 
     ``inside`` tells word bytes. Words and the gaps between them alternate in the
     array, so nothing is copied: word i is entry 2 * i.
@@ -122,11 +123,11 @@ def word_runs(texts: pa.Array, inside: np.ndarray) -> tuple[pa.Array, np.ndarray
     edges = np.empty(2 * len(starts), np.int32)
     edges[0::2], edges[1::2] = starts, ends
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
-        None, pa.py_buffer(edges), pa.py_buffer(_LOWER[data])]), per_text
+        None, pa.py_buffer(edges), pa.py_buffer(_LOWER[data] if lower else data)]), per_text
 
 
-def split_words(texts: pa.Array, inside: np.ndarray) -> Words:
-    """All words of the texts with A-Z in lower case, coded by a dictionary."""
-    runs, start = word_runs(texts, inside)
+def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:
+    """All words of the texts, see :func:`word_runs`, coded by a dictionary."""
+    runs, start = word_runs(texts, inside, lower)
     coded = runs.dictionary_encode()
     return Words(np.asarray(coded.indices)[0::2], coded.dictionary, start)

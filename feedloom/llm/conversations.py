@@ -36,7 +36,7 @@ from pyspark.sql.functions import pandas_udf
 
 #: Turns of a conversation that are put in order together.
 SPAN = 256
-BLOCK = 8
+BLOCK = 4
 KEEP, RENAME, INSERT, DELETE, CUT_OFF = 0, 3, 3, 4, 3
 
 # States: nothing written yet, or the last role written: system, user, assistant.
