@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import (bpe, decontaminate, html_blocks, kneser_ney, language_codes, near_dup,
-                          quality, secrets, simhash, warc)
+                          quality, resharding, secrets, simhash, warc)
 from feedloom.llm.samples import bounded_sample
 from feedloom.session import fresh_dir, spread
 
@@ -164,3 +164,18 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_dup.near_duplicate_groups(table(spark, tables_dir, "documents", "doc_id", "text"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and place in it of every document, in shards of nearly equal bytes.
+
+    Documents are stored by a hash of their text and then moved, as few bytes as possible, until
+    the shards are even.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    stored = resharding.write_shards(docs, fresh_dir(spark, "shards"), shards)
+    text = F.coalesce("doc.text", F.lit(""))
+    return resharding.reshard(stored, shards=shards).rows().select(
+        "doc.doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", F.col("slot").cast("bigint").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
