@@ -226,9 +226,12 @@ def _cuts(rows: DataFrame, files: DataFrame, slack: int) -> DataFrame:
     group = Window.partitionBy("file", "key")
     placed = (rows.select("file", "row", "key", "size")
               .join(files.select("file", "bytes_before", "parts"), "file")
-              .withColumn("at", F.col("bytes_before") + F.sum("size").over(so_far) - F.col("size"))
-              .withColumn("at", F.when(F.sum("size").over(group) <= slack, F.min("at").over(group))
-                          .otherwise(F.col("at"))))
+              .withColumns({"end": F.col("bytes_before") + F.sum("size").over(so_far),
+                            "group_bytes": F.sum("size").over(group)}))
+    # A row, or a small group, goes where its middle lies.
+    placed = placed.withColumn("at", F.when(
+        F.col("group_bytes") <= slack, F.max("end").over(group) - F.col("group_bytes") / 2)
+        .otherwise(F.col("end") - F.col("size") / 2))
     part = F.size(F.filter("parts", lambda p: p["low"] <= F.col("at")))
     return (placed.withColumn("part", F.max(part).over(so_far)).groupBy("file", "part")
             .agg(F.min("row").alias("from"), (F.max("row") + 1).alias("until"),
