@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import utc_day, utc_month
 from feedloom.functions.keys import article_key
 from feedloom.functions.text import WS, strip_ws
-from feedloom.sinks.files import read_written, write_partitioned
+from feedloom.sinks.files import read_current, replace_parts
 
 HISTORY_COLUMNS = ["universe", "article_key", "run_id", "hist_id", "title", "content",
                    "date_iso", "authors", "feed_source", "link", "published_at", "fetched_at"]
@@ -47,35 +47,45 @@ def append_history(history: DataFrame, columns: list[str] | None = None) -> Data
     return best.select("universe", "article_key", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def write_history(rows: DataFrame, path: str) -> DataFrame:
-    """Write history rows as one partition per (universe, run_id) and read them back.
+HISTORY_SCHEMA = ("universe string, article_key string, run_id string, hist_id bigint, "
+                  "title string, content string, date_iso string, authors string, "
+                  "feed_source string, link string, published_at timestamp, fetched_at timestamp")
 
-    Overwrite is dynamic: a retried run replaces only its own partition.
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history."""
+    return read_current(spark, path, HISTORY_SCHEMA, ["universe", "run_id"])
+
+
+def write_history(rows: DataFrame, path: str, runs: DataFrame | None = None) -> DataFrame:
+    """Write history rows as one partition per (universe, run_id) and read all back.
+
+    Replaces only ``runs``, by default those in ``rows``.
     """
-    out = rows.select(*HISTORY_COLUMNS)
-    write_partitioned(out, path, ["universe", "run_id"])
-    return read_written(rows.sparkSession, path, out.schema)
+    runs = (rows if runs is None else runs).select("universe", "run_id")
+    replace_parts(rows.select(*HISTORY_COLUMNS), runs, path, ["universe", "run_id"])
+    return read_history(rows.sparkSession, path)
 
 
-def append_run(spark: SparkSession, batch: DataFrame, history_path: str | None) -> DataFrame:
-    """Rows of one new run (``batch``, keyed) that no other stored run holds.
+def append_run(batch: DataFrame, path: str) -> DataFrame:
+    """Append runs to the stored history under ``path``, in whatever order they arrive.
 
-    Keys already held by the same run do not count, so retrying a run yields
-    the same rows; write the result with :func:`write_history`.
+    ``batch`` holds keyed rows, at most one run of each universe. An article enters unless
+    another stored run, earlier or later, has its key; of copies the smallest hist_id enters.
+    Stored rows of other runs are neither read whole nor changed, and appending a run again
+    changes nothing.
     """
     rest = [c for c in HISTORY_COLUMNS if c not in ("universe", "article_key")]
     firsts = (batch.groupBy("universe", "article_key")
               .agg(F.min(F.struct(*rest)).alias("r"))
               .select("universe", "article_key", *[F.col(f"r.{c}").alias(c) for c in rest]))
-    if history_path is None:
-        return firsts
-    stored = (read_written(spark, history_path, firsts.select(*HISTORY_COLUMNS).schema)
-              .select("universe", "run_id", "article_key"))
-    runs = batch.select("universe", F.col("run_id").alias("this_run")).distinct()
-    others = (stored.join(runs, "universe")
-              .filter(F.col("run_id") < F.col("this_run"))
-              .select("universe", "article_key"))
-    return firsts.join(others, ["universe", "article_key"], "left_anti")
+    # The run's keys are few beside the history's: matching them first lets Spark broadcast
+    # them, and the history is then not shuffled.
+    mine = firsts.select("universe", "article_key", F.col("run_id").alias("this_run"))
+    held = (read_history(batch.sparkSession, path).select("universe", "run_id", "article_key")
+            .join(mine, ["universe", "article_key"]).filter(F.col("run_id") != F.col("this_run"))
+            .select("universe", "article_key"))
+    return write_history(firsts.join(held, ["universe", "article_key"], "left_anti"), path, batch)
 
 
 def active_window(hist: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:

@@ -68,64 +68,143 @@ def summarize(window: DataFrame, k: int = 3, prefix: int = 2000) -> DataFrame:
     return window.withColumn("summary", bind(parts, pick))
 
 
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``tf``, how often each term occurs in title and summary of an article."""
+    terms = docs.select("universe", "article_key",
+                        F.explode(words(F.concat_ws(" ", "title", "summary"))).alias("term"))
+    return terms.groupBy("universe", "article_key", "term").agg(F.count("*").alias("tf"))
+
+
+def _idf(docs: Column, holding: Column) -> Column:
+    return F.log((1 + docs) / (1 + holding)) + 1
+
+
+def _unit_vectors(weighted: DataFrame) -> DataFrame:
+    """Weights ``w`` of each article divided by their Euclidean norm."""
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("universe",
+                                                                          "article_key")))
+    return weighted.select("universe", "article_key", "term", (F.col("w") / norm).alias("weight"))
+
+
 def tfidf(docs: DataFrame, max_df: float = 0.5) -> DataFrame:
     """L2-normalised TF-IDF of title plus summary per article, documents per universe.
 
     weight = tf * (ln((1 + N) / (1 + df)) + 1); terms in more than ``max_df * N``
     documents are dropped before normalising.
     """
-    terms = docs.select("universe", "article_key",
-                        F.explode(words(F.concat_ws(" ", "title", "summary"))).alias("term"))
-    tf = terms.groupBy("universe", "article_key", "term").agg(F.count("*").alias("tf"))
+    tf = term_counts(docs)
     dfreq = tf.groupBy("universe", "term").agg(F.count("*").alias("df"))
     n_docs = docs.groupBy("universe").agg(F.count("*").alias("n"))
     raw = (tf.join(dfreq, ["universe", "term"]).join(n_docs, "universe")
            .filter(F.col("df") <= F.lit(max_df) * F.col("n"))
-           .withColumn("w", F.col("tf") * (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1)))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("universe",
-                                                                          "article_key")))
-    return raw.select("universe", "article_key", "term", (F.col("w") / norm).alias("weight"))
+           .withColumn("w", F.col("tf") * _idf(F.col("n"), F.col("df"))))
+    return _unit_vectors(raw)
 
 
-def similar_pairs(vectors: DataFrame, min_cosine: float = 0.3) -> DataFrame:
-    """All article pairs of a universe with rounded cosine >= ``min_cosine``.
-
-    Exact all-pairs with prefix filtering (Bayardo et al.): terms are ordered
-    by descending document frequency, and each vector leaves unindexed the
-    longest run of its most frequent terms whose contribution to any dot
-    product is provably below the threshold, by either of two bounds: the
-    norm of that run, or the sum of its weights times each term's largest
-    weight in the universe. Two vectors with cosine >= t always share a term
-    indexed by both, so no pair is lost; candidates are then scored exactly
-    over all shared terms.
+def rarity(vectors: DataFrame, docs: DataFrame) -> DataFrame:
+    """``idf`` of every term in the TF-IDF ``vectors`` of ``docs``, to weight later articles."""
+    dfreq = vectors.groupBy("universe", "term").agg(F.count("*").alias("df"))
+    n_docs = docs.groupBy("universe").agg(F.count("*").alias("n"))
+    return dfreq.join(n_docs, "universe").select("universe", "term",
+                                                 _idf(F.col("n"), F.col("df")).alias("idf"))
+
+
+#: Vectors that share a term are compared in tiles of this many by this many.
+TILE = 1000
+
+
+def close_pairs(left: DataFrame, right: DataFrame, min_cosine: float) -> DataFrame:
+    """``(universe, a, b, cosine)``: unit vectors of both sides with rounded cosine >= ``min_cosine``.
+
+    Both sides have ``(universe, id, term, weight)``. Exact all-pairs with prefix filtering
+    (Bayardo et al.): the terms that both sides have are ordered by frequency. Each vector
+    leaves out of the candidate search its most frequent terms for as long as these cannot
+    reach the threshold, by either of two bounds: the norm of those terms, or the sum of their
+    weights times each term's largest weight on the other side. The rarest term that a close
+    pair shares is therefore searched by both, and no pair is lost. Candidates are then scored
+    over all shared terms. A term of many vectors is dealt out in tiles, each pair of tiles
+    apart, so its candidates spread over many tasks.
     """
     t = min_cosine - 5e-7 - 1e-9   # pairs that round up to the threshold still count
-    stats = (vectors.groupBy("universe", "term")
-             .agg(F.count("*").alias("df"), F.max("weight").alias("max_weight")))
-    v = vectors.join(stats, ["universe", "term"])
-    upto = (Window.partitionBy("universe", "article_key")
-            .orderBy(F.col("df").desc(), F.col("term").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    norm_sq = F.sum(F.col("weight") * F.col("weight")).over(upto)
-    max_dot = F.sum(F.col("weight") * F.col("max_weight")).over(upto)
-    prefix = (v.withColumn("norm_sq", norm_sq).withColumn("max_dot", max_dot)
-              .filter((F.col("norm_sq") >= t * t) & (F.col("max_dot") >= t))
-              .select("universe", "term", "article_key"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (a.join(b, ["universe", "term"])
-            .filter(F.col("a.article_key") < F.col("b.article_key"))
-            .select("universe", F.col("a.article_key").alias("a"),
-                    F.col("b.article_key").alias("b")).distinct())
-    va = vectors.select("universe", F.col("article_key").alias("a"), "term",
-                        F.col("weight").alias("wa"))
-    vb = vectors.select("universe", F.col("article_key").alias("b"), "term",
-                        F.col("weight").alias("wb"))
+    same = left is right
+    counts = lambda side, mark: side.groupBy("universe", "term").agg(
+        F.count("*").alias(f"df_{mark}"), F.max("weight").alias(f"max_{mark}"))
+    stats = counts(left, "a")
+    stats = (stats.withColumns({"df_b": F.col("df_a"), "max_b": F.col("max_a")}) if same
+             else stats.join(counts(right, "b"), ["universe", "term"]))
+
+    def searched(side: DataFrame, mark: str, other: str) -> DataFrame:
+        upto = (Window.partitionBy("universe", "id")
+                .orderBy((F.col("df_a") + F.col("df_b")).desc(), F.col("term").desc())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        norm_sq = F.sum(F.col("weight") * F.col("weight")).over(upto)
+        max_dot = F.sum(F.col("weight") * F.col(f"max_{other}")).over(upto)
+        tiles = lambda m: F.ceil(F.col(f"df_{m}") / TILE).cast("int")
+        return (side.join(stats, ["universe", "term"])
+                .withColumn("norm_sq", norm_sq).withColumn("max_dot", max_dot)
+                .filter((F.col("norm_sq") >= t * t) & (F.col("max_dot") >= t))
+                .select("universe", "term", F.col("id").alias(mark),
+                        F.pmod(F.xxhash64("id"), tiles(mark)).cast("int").alias(f"tile_{mark}"),
+                        F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"tile_{other}")))
+
+    cand = searched(left, "a", "b").join(searched(right, "b", "a"),
+                                         ["universe", "term", "tile_a", "tile_b"])
+    if same:
+        cand = cand.filter(F.col("a") < F.col("b"))
+    cand = cand.select("universe", "a", "b").distinct()
+    va = left.select("universe", F.col("id").alias("a"), "term", F.col("weight").alias("wa"))
+    vb = right.select("universe", F.col("id").alias("b"), "term", F.col("weight").alias("wb"))
     dots = (cand.join(va, ["universe", "a"]).join(vb, ["universe", "b", "term"])
             .groupBy("universe", "a", "b")
             .agg(F.round(F.sum(F.col("wa") * F.col("wb")), 6).alias("cosine")))
     return dots.filter(F.col("cosine") >= min_cosine).select("universe", "a", "b", "cosine")
 
 
+def similar_pairs(vectors: DataFrame, min_cosine: float = 0.3) -> DataFrame:
+    """All article pairs of a universe with rounded cosine >= ``min_cosine``, each once."""
+    articles = vectors.withColumnRenamed("article_key", "id")
+    return close_pairs(articles, articles, min_cosine)
+
+
+def topic_links(vectors: DataFrame, min_cosine: float = 0.3) -> DataFrame:
+    """``(universe, a, b)``: links that join the same articles as all similar pairs do.
+
+    Articles with equal vectors, such as copies of one agency story, are each linked to the
+    first of them, and only that one is compared with others. Their number then adds to the
+    work instead of multiplying it.
+    """
+    weight = F.round("weight", 9)
+    marks = [F.bit_xor(F.xxhash64("term", weight)).alias("m1"),
+             F.bit_xor(F.xxhash64(weight, "term")).alias("m2"), F.count("*").alias("m3")]
+    marked = vectors.groupBy("universe", "article_key").agg(*marks)
+    keys = ["universe", "m1", "m2", "m3"]
+    firsts = marked.groupBy(*keys).agg(F.min("article_key").alias("first"))
+    copies = marked.join(firsts, keys).filter(F.col("first") != F.col("article_key"))
+    copies = copies.select("universe", F.col("first").alias("a"), F.col("article_key").alias("b"))
+    alone = vectors.join(firsts.select("universe", F.col("first").alias("article_key")),
+                         ["universe", "article_key"], "left_semi")
+    return similar_pairs(alone, min_cosine).select("universe", "a", "b").union(copies)
+
+
+def assign_articles(docs: DataFrame, terms: DataFrame, centroids: DataFrame,
+                    min_cosine: float = 0.3) -> DataFrame:
+    """The closest existing topic of each summarised article, or nulls if none is close.
+
+    Weighs the articles' terms by the rarity they had when the topics were found
+    (``terms``); terms unknown then are ignored. Ties go to the smallest cluster id.
+    """
+    weighted = (term_counts(docs).join(terms, ["universe", "term"])
+                .withColumn("w", F.col("tf") * F.col("idf")))
+    pairs = close_pairs(_unit_vectors(weighted).withColumnRenamed("article_key", "id"),
+                        centroids.withColumnRenamed("cluster_id", "id"), min_cosine)
+    best = (pairs.groupBy("universe", F.col("a").alias("article_key"))
+            .agg(F.min(F.struct((-F.col("cosine")).alias("far"), "b")).alias("m")))
+    return (docs.select("universe", "article_key")
+            .join(best, ["universe", "article_key"], "left")
+            .select("universe", "article_key", F.col("m.b").alias("cluster_id"),
+                    (-F.col("m.far")).alias("cosine")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """Label every node ``(universe, article_key)`` with the smallest key of its component.
 
@@ -259,13 +338,9 @@ def match_clusters(new_centroids: DataFrame, stored_centroids: DataFrame, run_ta
     terms; a mutual best match at or above ``min_cosine`` inherits the stored
     id, any other topic gets a new id hashed from ``run_tag`` and its cluster id.
     """
-    n = new_centroids.select("universe", F.col("cluster_id").alias("new_id"), "term",
-                             F.col("weight").alias("wn"))
-    s = stored_centroids.select("universe", F.col("cluster_id").alias("old_id"), "term",
-                                F.col("weight").alias("ws"))
-    sims = (n.join(s, ["universe", "term"]).groupBy("universe", "new_id", "old_id")
-            .agg(F.round(F.sum(F.col("wn") * F.col("ws")), 6).alias("cosine"))
-            .filter(F.col("cosine") >= min_cosine))
+    sims = (close_pairs(new_centroids.withColumnRenamed("cluster_id", "id"),
+                        stored_centroids.withColumnRenamed("cluster_id", "id"), min_cosine)
+            .withColumnsRenamed({"a": "new_id", "b": "old_id"}))
     best_new = Window.partitionBy("universe", "new_id").orderBy(F.col("cosine").desc(),
                                                                 F.col("old_id"))
     best_old = Window.partitionBy("universe", "old_id").orderBy(F.col("cosine").desc(),

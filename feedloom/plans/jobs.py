@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import with_entry_date
@@ -23,7 +23,8 @@ from feedloom.operators import fetches as FX
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
 from feedloom.operators import language as L
-from feedloom.plans.topics import TopicRefresh, clusters_as_of as stored_clusters_as_of
+from feedloom.plans.topics import TopicRefresh, assign_new_articles
+from feedloom.plans.topics import clusters_as_of as stored_clusters_as_of
 from feedloom.session import fresh_dir, shared_dir, spread
 from feedloom.sinks import files as S
 from feedloom.sources import feed_state as ST
@@ -148,7 +149,7 @@ def feed_errors(spark, tables_dir, out_dir=None):
     shared_dir(spark)
     # Checkpointed, so the documents are parsed once for the files and the result.
     errors = FX.feed_errors(_classified(spark, tables_dir)).checkpoint()
-    S.write_errors_csv(errors, path)
+    S.write_errors_csv(errors, table(spark, tables_dir, "fetch_log"), path)
     return errors
 
 
@@ -310,9 +311,11 @@ def ingest_from_items(spark, tables_dir, out_dir=None, *, min_chars=200, max_cha
         cols += ["lang", "lang_score"]
     base = _out(spark, out_dir, "articles")
     out = articles.select(*cols)
-    S.write_partitioned(out, f"{base}/parquet", ["universe", "run_id"])
-    stored = S.read_written(spark, f"{base}/parquet", out.schema)
-    S.write_articles_csv(stored, items.select("universe", "run_id"), f"{base}/csv")
+    runs = ["universe", "run_id"]
+    S.replace_parts(out, table(spark, tables_dir, "feed_items").select(*runs), f"{base}/parquet",
+                    runs)
+    stored = S.read_current(spark, f"{base}/parquet", out.schema, runs)
+    S.write_articles_csv(stored, table(spark, tables_dir, "feed_items"), f"{base}/csv")
     return stored
 
 
@@ -364,6 +367,17 @@ def append_history(spark, tables_dir, out_dir=None):
     return H.write_history(_deduped(spark, tables_dir), path)
 
 
+def append_late_run(spark, tables_dir, out_dir=None):
+    """The history after each universe's second run arrived last, when all others were stored."""
+    hist = _history(spark, tables_dir)
+    runs = hist.select("universe", "run_id").distinct()
+    second = Window.partitionBy("universe").orderBy("run_id")
+    late = runs.withColumn("n", F.row_number().over(second)).filter("n = 2").drop("n")
+    path = _out(spark, out_dir, "late_history")
+    H.write_history(H.append_history(hist.join(late, ["universe", "run_id"], "left_anti")), path)
+    return H.append_run(H.keyed(hist.join(late, ["universe", "run_id"], "left_semi")), path)
+
+
 def active_window(spark, tables_dir, as_of: datetime = TOPIC_AS_OF, days: int = 7):
     """History articles of the recent window that feeds topic detection."""
     return (H.recent_history(_history(spark, tables_dir), as_of, days)
@@ -421,8 +435,7 @@ def export_articles_csv(spark, tables_dir, out_dir=None):
     hist = _history(spark, tables_dir).distinct()
     path = _out(spark, out_dir, "articles_csv")
     S.write_articles_csv(hist, hist.select("universe", "run_id"), path)
-    columns = [*S.ARTICLE_CSV_COLUMNS, "universe", "run_id"]   # data, then partition columns
-    back = S.read_csv_table(spark, path, ", ".join(f"{c} STRING" for c in columns))
+    back = S.read_csv_table(spark, path, ", ".join(f"{c} STRING" for c in S.ARTICLE_CSV_COLUMNS))
     return back.groupBy("universe", "run_id").agg(F.count("*").alias("rows"))
 
 
@@ -529,6 +542,15 @@ def clusters_as_of(spark, tables_dir, out_dir=None, at: datetime = CLUSTERS_AT,
     return stored_clusters_as_of(spark, store, at)
 
 
+def assign_to_topics(spark, tables_dir, out_dir=None, refreshed: datetime = utc(2026, 8, 8),
+                     until: datetime = utc(2026, 8, 15)):
+    """Articles of the week after a topic refresh placed into its stored topics."""
+    store = _out(spark, out_dir, "topics")
+    hist = _history(spark, tables_dir)
+    TopicRefresh(hist, refreshed).write(store)
+    return assign_new_articles(store, hist, refreshed, until)
+
+
 def match_clusters(spark, tables_dir, previous: datetime = utc(2026, 8, 8),
                    current: datetime = TOPIC_AS_OF):
     """Topic ids of the current refresh carried over from the previous one."""

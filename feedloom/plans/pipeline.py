@@ -86,7 +86,7 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
 
     classified = FX.classify_feeds(snaps, docs, FX.entry_counts(entries))
     errors = FX.feed_errors(classified)
-    S.write_errors_csv(errors, f"{out}/errors_csv")
+    S.write_errors_csv(errors, snaps, f"{out}/errors_csv")
     stats = I.ingest_stats(U.url_list_stats(mine), classified, prepared)
     S.write_partitioned(stats, f"{out}/stats", ["universe", "run_id"])
 

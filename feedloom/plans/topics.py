@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import history as H
 from feedloom.operators import topics as T
 from feedloom.session import shared_dir
-from feedloom.sinks.files import read_written, write_partitioned
+from feedloom.sinks.files import read_current, read_written, replace_parts
 
 
 class TopicRefresh:
@@ -42,13 +42,19 @@ class TopicRefresh:
     def vectors(self) -> DataFrame:
         return T.tfidf(self.summaries, self.max_df).checkpoint()
 
+    @cached_property
+    def terms(self) -> DataFrame:
+        """Weight of each term of the vectors by its rarity, per universe."""
+        return T.rarity(self.vectors, self.window)
+
     @cached_property
     def pairs(self) -> DataFrame:
         return T.similar_pairs(self.vectors, self.min_cosine)
 
     @cached_property
     def members(self) -> DataFrame:
-        return T.cluster_articles(self.window, self.pairs).checkpoint()
+        links = T.topic_links(self.vectors, self.min_cosine)
+        return T.cluster_articles(self.window, links).checkpoint()
 
     @cached_property
     def centroids(self) -> DataFrame:
@@ -77,11 +83,11 @@ class TopicRefresh:
                         F.coalesce("summary", F.lit("")).alias("summary")))
 
     def write(self, store: str) -> DataFrame:
-        """Store vectors, members, centroids and clusters under ``store``.
+        """Store vectors, members, centroids, term weights and clusters under ``store``.
 
-        Each table is partitioned by universe and as_of with dynamic overwrite,
-        so rerunning one as_of replaces only its own partitions. A refresh log
-        records every as_of, including refreshes that found no topics.
+        Each table is partitioned by universe and as_of. Rerunning one as_of replaces all
+        that was stored for it, also for universes that have no topics any more, and nothing
+        else. A refresh without topics is recorded too.
         """
         spark = self.history.sparkSession
         stamp = F.lit(self.as_of).cast("timestamp").alias("as_of")
@@ -90,26 +96,31 @@ class TopicRefresh:
             "members": self.members.select("universe", stamp, "cluster_id", "article_key",
                                            "event_at"),
             "centroids": self.centroids.select("universe", stamp, "cluster_id", "term", "weight"),
+            "terms": self.terms.select("universe", stamp, "term", "idf"),
             "clusters": self.clusters,
         }
+        this = spark.range(1).select(stamp)
         for name, df in tables.items():
-            write_partitioned(df, f"{store}/{name}", ["universe", "as_of"])
-        (spark.range(1).select(stamp, F.lit(True).alias("done")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
-         .parquet(f"{store}/refreshes"))
-        this_run = F.col("as_of") == F.lit(self.as_of).cast("timestamp")
-        return read_clusters(spark, store).filter(this_run)
+            replace_parts(df, this, f"{store}/{name}", ["universe", "as_of"])
+        return read_topics(spark, store, "clusters").filter(
+            F.col("as_of") == F.lit(self.as_of).cast("timestamp"))
 
 
-# Layouts of the stored topic tables that are read without a DataFrame at hand.
-CLUSTERS_SCHEMA = ("universe STRING, cluster_id STRING, as_of TIMESTAMP, size BIGINT, "
-                   "score DOUBLE, keywords ARRAY<STRING>, summary STRING")
-REFRESHES_SCHEMA = "as_of TIMESTAMP, done BOOLEAN"
+#: Layouts of the stored tables.
+STORED = {
+    "vectors": "universe string, as_of timestamp, article_key string, term string, weight double",
+    "members": "universe string, as_of timestamp, cluster_id string, article_key string, "
+               "event_at timestamp",
+    "centroids": "universe string, as_of timestamp, cluster_id string, term string, weight double",
+    "terms": "universe string, as_of timestamp, term string, idf double",
+    "clusters": "universe string, cluster_id string, as_of timestamp, size bigint, score double, "
+                "keywords array<string>, summary string",
+}
 
 
-def read_clusters(spark, store: str) -> DataFrame:
-    """Every stored topic row of every refresh."""
-    return read_written(spark, f"{store}/clusters", CLUSTERS_SCHEMA)
+def read_topics(spark, store: str, name: str) -> DataFrame:
+    """One of the ``STORED`` tables, with the rows of every refresh."""
+    return read_current(spark, f"{store}/{name}", STORED[name], ["as_of"])
 
 
 def clusters_as_of(spark, store: str, at: datetime) -> DataFrame:
@@ -118,8 +129,30 @@ def clusters_as_of(spark, store: str, at: datetime) -> DataFrame:
     A universe without topics in that refresh gives no rows; older refreshes
     are not used for it.
     """
-    latest = (read_written(spark, f"{store}/refreshes", REFRESHES_SCHEMA)
+    latest = (read_written(spark, f"{store}/clusters/_current", "as_of timestamp, version string")
               .filter(F.col("as_of") <= F.lit(at).cast("timestamp"))
               .agg(F.max("as_of").alias("as_of")))
-    return read_clusters(spark, store).join(latest, "as_of", "left_semi") \
-        .select("universe", "cluster_id", "as_of", "size", "score", "keywords", "summary")
+    return read_topics(spark, store, "clusters").join(latest, "as_of", "left_semi").select(
+        "universe", "cluster_id", "as_of", "size", "score", "keywords", "summary")
+
+
+def assign_new_articles(store: str, history: DataFrame, as_of: datetime,
+                        until: datetime, min_cosine: float = 0.3) -> DataFrame:
+    """Place articles that came after a refresh into the topics stored for it.
+
+    Takes the articles of ``history`` dated after ``as_of`` and up to ``until``. Results are
+    stored as ``assignments``; doing the same again replaces them. Topics do not change.
+    """
+    spark = history.sparkSession
+    stamp = lambda at: F.lit(at).cast("timestamp")
+    stored = lambda name: read_topics(spark, store, name).filter(F.col("as_of") == stamp(as_of))
+    dated = H.recent_history(history, until, (until - as_of).days + 1)
+    new = T.summarize(dated.filter(F.col("event_at") > stamp(as_of)))
+    placed = T.assign_articles(new.select("universe", "article_key", "title", "summary").checkpoint(),
+                               stored("terms"), stored("centroids"), min_cosine)
+    period = [stamp(as_of).alias("as_of"), stamp(until).alias("until")]
+    placed = placed.select("*", *period)
+    replace_parts(placed, spark.range(1).select(*period), f"{store}/assignments",
+                  ["universe", "as_of", "until"])
+    return read_current(spark, f"{store}/assignments", placed.schema, ["as_of", "until"]).filter(
+        (F.col("as_of") == stamp(as_of)) & (F.col("until") == stamp(until))).drop("as_of", "until")
