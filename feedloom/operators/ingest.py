@@ -95,6 +95,14 @@ def item_counters(prepared: DataFrame) -> DataFrame:
                  F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("items_duplicate")))
 
 
+def feed_counters(feed_outcomes: DataFrame) -> DataFrame:
+    """Fetch counters per (universe, run_id)."""
+    return (feed_outcomes.groupBy("universe", "run_id")
+            .agg(F.count("*").alias("feeds_total"),
+                 F.count_if(F.col("outcome").isin("ok", "not_modified")).alias("feeds_ok"),
+                 F.count_if(F.col("outcome") == "error").alias("feeds_error")))
+
+
 STATS_COLUMNS = ["urls_invalid", "urls_duplicate", "feeds_total", "feeds_ok", "feeds_error",
                  "items_total", "items_kept", "items_skip_empty", "items_skip_short",
                  "items_skip_long", "items_truncated", "items_duplicate"]
@@ -107,13 +115,14 @@ def ingest_stats(url_stats: DataFrame, feed_outcomes: DataFrame,
     ``url_stats`` has one row per universe, ``feed_outcomes`` one per fetch with
     ``outcome``, ``prepared`` one per entry with ``disposition`` and ``article_key``.
     """
-    feeds = (feed_outcomes.groupBy("universe", "run_id")
-             .agg(F.count("*").alias("feeds_total"),
-                  F.count_if(F.col("outcome").isin("ok", "not_modified")).alias("feeds_ok"),
-                  F.count_if(F.col("outcome") == "error").alias("feeds_error")))
+    return run_counters(url_stats, feed_counters(feed_outcomes), item_counters(prepared))
+
+
+def run_counters(url_stats: DataFrame, feeds: DataFrame, items: DataFrame) -> DataFrame:
+    """The twelve counters from those of lists, fetches and entries; missing ones are 0."""
     out = (feeds.join(url_stats.select("universe", "urls_invalid", "urls_duplicate"),
                       "universe", "left")
-                .join(item_counters(prepared), ["universe", "run_id"], "left"))
+                .join(items, ["universe", "run_id"], "left"))
     return out.select("universe", "run_id",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in STATS_COLUMNS])

@@ -194,11 +194,6 @@ def validate_fetch_log(spark, tables_dir, out_dir=None):
     return S.read_written(spark, path, bad.schema).select("fetch_id", "reason")
 
 
-def passing_fetches(fetches: DataFrame) -> DataFrame:
-    """Snapshot rows that pass every snapshot rule."""
-    return FX.validate_fetch_log(fetches).filter(F.col("reason").isNull()).drop("reason")
-
-
 def stale_feeds(spark, tables_dir, as_of: datetime = STALE_AS_OF, days: int = 30):
     """Feeds with nothing parseable published in the last ``days`` days."""
     items = _items(spark, tables_dir)

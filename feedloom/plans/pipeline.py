@@ -43,6 +43,9 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
                     ) -> IngestRun:
     """Fetch, parse (with repair), clean, gate, deduplicate and store one universe's run.
 
+    Snapshots that break a snapshot rule are reported but not parsed. With ``detect_lang``
+    articles also carry the language of their title. Everything is stored below ``out`` for
+    this universe and run, and a rerun replaces it, also where it finds nothing.
     ``requests_extra`` may add columns the transport needs to the request rows.
     Options are checked before anything is read or written.
     """
@@ -61,10 +64,17 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     snaps = fetch_feeds(requests, make_transport, run_id, f"{out}/snapshots", timeout)
 
     spark = lines.sparkSession
-    documents = FD.inspect_snapshots(snaps, repair=True).drop("body")
-    S.write_partitioned(documents, f"{out}/documents", ["universe", "run_id"])
-    docs = S.read_written(spark, f"{out}/documents", documents.schema).filter(
-        F.col("run_id") == run_id)
+    run = ["universe", "run_id"]
+    this = spark.range(1).select(F.lit(universe).alias("universe"), F.lit(run_id).alias("run_id"))
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        """Replace this run's part of a stored table, also by nothing, and read it back."""
+        S.replace_parts(df, this, f"{out}/{name}", run)
+        return S.read_current(spark, f"{out}/{name}", df.schema, run).filter(
+            (F.col("universe") == universe) & (F.col("run_id") == run_id))
+
+    docs = store(FD.inspect_snapshots(FX.passing_fetches(snaps), repair=True).drop("body"),
+                 "documents")
     entries = (FD.explode_entries(docs)
                .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
                .withColumn("pubdate", F.lit(None).cast("string")))
@@ -78,19 +88,12 @@ def ingest_universe(lines: DataFrame, cache_files: DataFrame, name: str,
     if detect_lang:
         articles = L.detect_language(articles, model, "title")
         cols += ["lang", "lang_score"]
-    articles = articles.select(*cols)
-    S.write_partitioned(articles, f"{out}/articles", ["universe", "run_id"])
-    stored = S.read_written(spark, f"{out}/articles", articles.schema).filter(
-        (F.col("universe") == universe) & (F.col("run_id") == run_id))
-    S.write_articles_csv(stored, snaps.select("universe", "run_id"), f"{out}/articles_csv")
+    stored = store(articles.select(*cols), "articles")
+    S.write_articles_csv(stored, this, f"{out}/articles_csv")
 
     classified = FX.classify_feeds(snaps, docs, FX.entry_counts(entries))
-    errors = FX.feed_errors(classified)
-    S.write_errors_csv(errors, snaps, f"{out}/errors_csv")
-    stats = I.ingest_stats(U.url_list_stats(mine), classified, prepared)
-    S.write_partitioned(stats, f"{out}/stats", ["universe", "run_id"])
-
+    errors = store(FX.feed_errors(classified), "errors")
+    S.write_errors_csv(errors, this, f"{out}/errors_csv")
+    stats = store(I.ingest_stats(U.url_list_stats(mine), classified, prepared), "stats")
     new_state = ST.merge_feed_state(state, snaps).withColumn("run_id", F.lit(run_id))
-    S.write_partitioned(new_state, f"{out}/state", ["universe", "run_id"])
-    return IngestRun(stored, errors, S.read_written(spark, f"{out}/stats", stats.schema),
-                     S.read_written(spark, f"{out}/state", new_state.schema), snaps)
+    return IngestRun(stored, errors, stats, store(new_state, "state"), snaps)

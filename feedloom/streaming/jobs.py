@@ -10,16 +10,21 @@ twice. Final tables are compactions of those per-batch outputs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.operators import entries as E
+from feedloom.operators import fetches as FX
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
-from feedloom.session import fresh_dir, spread
+from feedloom.session import fresh_dir, shared_dir, spread
 from feedloom.sinks.files import read_written, write_partitioned
 from feedloom.sources import feed_state as ST
+from feedloom.sources import feeds as FD
+from feedloom.sources import universes as U
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -161,9 +166,8 @@ def feed_state_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFra
 ARTICLE_ORDER = ["run_id", "feed_pos", "entry_pos", "item_id"]
 
 
-def entry_minima(items: DataFrame) -> DataFrame:
+def entry_minima(prepared: DataFrame) -> DataFrame:
     """Per (universe, run_id, key) the first gate-passing entry, as struct ``a``."""
-    prepared = I.prepare_entries(items)
     cand = prepared.filter(F.col("disposition").isin("kept", "truncated"))
     payload = F.struct(*ARTICLE_ORDER, F.col("title_clean").alias("title"),
                        F.col("content_text").alias("content"), "date_iso",
@@ -184,7 +188,7 @@ def run_articles(minima: DataFrame) -> DataFrame:
 
 def store_layouts(spark: SparkSession, items: DataFrame) -> tuple[StructType, StructType]:
     """Stored layouts of the minima and article tables for entries shaped like ``items``."""
-    minima = entry_minima(_empty_like(spark, items))
+    minima = entry_minima(I.prepare_entries(_empty_like(spark, items)))
     return _batch_schema(minima), run_articles(minima).schema
 
 
@@ -196,7 +200,7 @@ def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: in
     batch touched gets its articles partition rewritten from all minima of
     that run, so a run split across batches ends up as one batch would make it.
     """
-    minima = entry_minima(spread(items))
+    minima = entry_minima(I.prepare_entries(spread(items)))
     _write_batch(minima, f"{out}/minima", batch_id)
     stored = (read_written(spark, f"{out}/minima", _batch_schema(minima))
               .withColumn("run_id", F.col("a.run_id")))
@@ -208,10 +212,9 @@ def absorb_entries(spark: SparkSession, items: DataFrame, out: str, batch_id: in
     write_partitioned(run_articles(runs), f"{out}/articles", ["universe", "run_id"])
 
 
-def history_from_store(spark: SparkSession, out: str, minima_schema: StructType) -> DataFrame:
+def first_articles(minima: DataFrame) -> DataFrame:
     """The history: per (universe, key) the article of the earliest run holding it."""
-    best = (read_written(spark, f"{out}/minima", minima_schema).groupBy("universe", "article_key")
-            .agg(F.min("a").alias("a")))
+    best = minima.groupBy("universe", "article_key").agg(F.min("a").alias("a"))
     return best.select("universe", "article_key", F.col("a.run_id").alias("run_id"),
                        *[F.col(f"a.{c}").alias(c) for c in I.ARTICLE_COLUMNS[3:]])
 
@@ -222,39 +225,85 @@ def item_stream(spark: SparkSession, tables_dir: str, out: str,
     items = stream_table(spark, tables_dir, "feed_items", max_files)
     minima_schema, _ = store_layouts(spark, items)
     _run(items, f"{out}/checkpoint", lambda b, i: absorb_entries(spark, b, out, i))
-    return history_from_store(spark, out, minima_schema)
+    return first_articles(read_written(spark, f"{out}/minima", minima_schema))
 
 
-def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
-                    max_files: int | None = None) -> DataFrame:
-    """Fetch snapshots read as a stream: parse with repair, then entries, errors and articles.
+@dataclass
+class SnapshotResults:
+    """What a snapshot stream has produced so far, as one batch over all snapshots would."""
+
+    articles: DataFrame
+    errors: DataFrame
+    stats: DataFrame
+    state: DataFrame
+    history: DataFrame
+
+
+def snapshot_entries(inspected: DataFrame) -> DataFrame:
+    """Entries of parsed snapshots in the ``feed_items`` layout."""
+    return (FD.explode_entries(inspected)
+            .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
+            .withColumn("pubdate", F.lit(None).cast("string")))
+
 
-    Each micro-batch parses its documents once, stores the entries and feed
-    errors under the batch id and folds the entries into the article store.
-    Returns the per-run article table.
+def snapshot_parts(batch: DataFrame) -> dict[str, DataFrame]:
+    """The outputs of one batch of snapshots, each in a form that adds up over batches.
+
+    ``minima`` holds the first entry of each article, ``errors`` one row a failed fetch,
+    ``feeds`` and ``items`` sums of counters, ``updates`` the newest validators of each feed.
     """
-    from feedloom.operators import fetches as FX
-    from feedloom.sources import feeds as FD
+    inspected = FD.inspect_snapshots(spread(FX.passing_fetches(batch)), repair=True).checkpoint()
+    prepared = I.prepare_entries(snapshot_entries(inspected)).checkpoint()
+    classified = FX.classify_feeds(batch, inspected, FX.entry_counts(prepared))
+    items = (I.item_counters(prepared)
+             .withColumn("items_passed", F.col("items_kept") + F.col("items_duplicate"))
+             .drop("items_kept", "items_duplicate"))
+    updates = (ST.validator_updates(batch).groupBy("universe", "url")
+               .agg(F.max(F.struct("fetched_at", "fetch_id", "etag", "modified")).alias("u"))
+               .select("universe", "url", "u.*"))
+    return {"minima": entry_minima(prepared), "errors": FX.feed_errors(classified),
+            "feeds": I.feed_counters(classified), "items": items, "updates": updates}
+
+
+def snapshot_results(spark: SparkSession, tables_dir: str, out: str) -> SnapshotResults:
+    """Everything that the complete batches of a snapshot stream add up to."""
+    snapshots = stream_table(spark, tables_dir, "fetch_log")
+    done = read_written(spark, f"{out}/complete", "batch_id int")
+    parts = {name: read_written(spark, f"{out}/{name}", _batch_schema(df))
+             .join(done, "batch_id", "left_semi").drop("batch_id")
+             for name, df in snapshot_parts(_empty_like(spark, snapshots)).items()}
+    run = ["universe", "run_id"]
+    total = lambda df: df.groupBy(*run).agg(*[F.sum(c).alias(c) for c in df.columns if c not in run])
+    kept = (parts["minima"].groupBy("universe", F.col("a.run_id").alias("run_id"))
+            .agg(F.count_distinct("article_key").alias("items_kept")))
+    items = (total(parts["items"]).join(kept, run, "left").fillna(0, "items_kept")
+             .withColumn("items_duplicate", F.col("items_passed") - F.col("items_kept")))
+    table = lambda name: spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return SnapshotResults(
+        run_articles(parts["minima"]).select(*I.ARTICLE_COLUMNS), parts["errors"],
+        I.run_counters(U.url_list_stats(table("universe_lines")), total(parts["feeds"]), items),
+        ST.merge_feed_state(ST.read_feed_state(table("cache_files")),
+                            parts["updates"].withColumn("run_id", F.lit(None).cast("string"))),
+        first_articles(parts["minima"]))
+
 
-    def snapshot_entries(inspected: DataFrame) -> DataFrame:
-        return (FD.explode_entries(inspected)
-                .withColumn("item_id", F.xxhash64("fetch_id", "entry_pos"))
-                .withColumn("pubdate", F.lit(None).cast("string")))
+def snapshot_stream(spark: SparkSession, tables_dir: str, out: str,
+                    max_files: int | None = None) -> SnapshotResults:
+    """Fetch snapshots read as a stream into articles, errors, counters, state and history.
 
+    Each micro-batch parses its documents once and stores its outputs under the batch id.
+    Only then is the batch marked complete, and readers take complete batches alone, so the
+    outputs always belong together. A batch that is repeated after a stop replaces its own.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inspected = FD.inspect_snapshots(spread(batch), repair=True).checkpoint()
-        entries = snapshot_entries(inspected)
-        _write_batch(entries, f"{out}/entries", batch_id)
-        counts = FX.entry_counts(entries)
-        classified = FX.classify_feeds(batch, inspected, counts)
-        _write_batch(FX.feed_errors(classified), f"{out}/errors", batch_id)
-        absorb_entries(spark, entries, out, batch_id)
+        for name, part in snapshot_parts(batch).items():
+            _write_batch(part, f"{out}/{name}", batch_id)
+        _write_batch(spark.range(1).drop("id").withColumn("done", F.lit(True)), f"{out}/complete",
+                     batch_id)
 
-    snapshots = stream_table(spark, tables_dir, "fetch_log", max_files)
-    planned = snapshot_entries(FD.inspect_snapshots(_empty_like(spark, snapshots), repair=True))
-    _, articles_schema = store_layouts(spark, planned)
-    _run(snapshots, f"{out}/checkpoint", handle)
-    return read_written(spark, f"{out}/articles", articles_schema).select(*I.ARTICLE_COLUMNS)
+    shared_dir(spark)
+    _run(stream_table(spark, tables_dir, "fetch_log", max_files), f"{out}/checkpoint", handle)
+    return snapshot_results(spark, tables_dir, out)
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -280,5 +329,9 @@ def stream_ingest_items(spark, tables_dir, out_dir=None):
 
 
 def stream_ingest(spark, tables_dir, out_dir=None):
-    """Articles, errors and history from the snapshot stream, resumable."""
-    return snapshot_stream(spark, tables_dir, out_dir or fresh_dir(spark, "snapshot_stream"))
+    """Articles of every run from the snapshot stream, resumable.
+
+    :func:`snapshot_stream` also gives errors, counters, validator state and history.
+    """
+    return snapshot_stream(spark, tables_dir,
+                           out_dir or fresh_dir(spark, "snapshot_stream")).articles

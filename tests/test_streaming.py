@@ -14,7 +14,10 @@ import pytest
 
 import reference as R
 from conftest import rows_of
+from feedloom.operators import fetches as FX
+from feedloom.operators import ingest as I
 from feedloom.plans import jobs
+from feedloom.sources import feeds as FD
 from feedloom.streaming import jobs as streams
 
 
@@ -34,6 +37,11 @@ def split_table(src: str, dst: Path, name: str, parts: int) -> list[Path]:
     return files
 
 
+def hold_back(files: list[Path], away: Path) -> list[tuple[Path, Path]]:
+    """Move files out of the stream's folder; returns where they are and where they belong."""
+    return [(f.rename(away / f.name), f) for f in files]
+
+
 def copy_table(src: str, dst: Path, name: str) -> None:
     shutil.copy(f"{src}/{name}.parquet", dst / f"{name}.parquet")
 
@@ -67,11 +75,11 @@ def test_state_stream_resumes_and_matches_merge(spark, sf001, tmp_path):
     data = tmp_path / "tables"
     files = split_table(sf001, data, "fetch_log", 4)
     copy_table(sf001, data, "cache_files")
-    held = [f.rename(f.with_suffix(".hold")) for f in files[2:]]
+    held = hold_back(files[2:], tmp_path)
     out = str(tmp_path / "out")
     streams.stream_feed_state(spark, str(data), out)
-    for f in held:
-        f.rename(f.with_suffix(".parquet"))
+    for away, home in held:
+        away.rename(home)
     got = streams.stream_feed_state(spark, str(data), out).collect()
     want = jobs.merge_feed_state(spark, sf001).collect()
     assert rows_of(got) == rows_of(want)
@@ -80,11 +88,11 @@ def test_state_stream_resumes_and_matches_merge(spark, sf001, tmp_path):
 def test_item_stream_resumes_and_matches_batch(spark, sf001, tmp_path):
     data = tmp_path / "tables"
     files = split_table(sf001, data, "feed_items", 3)
-    held = [f.rename(f.with_suffix(".hold")) for f in files[1:]]
+    held = hold_back(files[1:], tmp_path)
     out = str(tmp_path / "out")
     streams.stream_ingest_items(spark, str(data), out)
-    for f in held:
-        f.rename(f.with_suffix(".parquet"))
+    for away, home in held:
+        away.rename(home)
     got = {(r.universe, r.article_key): (r.run_id, r.title, r.content, r.date_iso)
            for r in streams.stream_ingest_items(spark, str(data), out).collect()}
     earliest = {}
@@ -96,8 +104,46 @@ def test_item_stream_resumes_and_matches_batch(spark, sf001, tmp_path):
     assert again == set(earliest)
 
 
-@pytest.mark.parametrize("name", ["stream_ingest"])
-def test_snapshot_stream_runs(spark, sf001, tmp_path, name):
-    arts = getattr(streams, name)(spark, sf001, str(tmp_path / "out")).collect()
-    assert arts and all(200 <= len(a.content) <= 5000 for a in arts)
-    assert len({(a.universe, a.run_id, a.article_key) for a in arts}) == len(arts)
+def test_snapshot_stream_resumes_and_matches_batch(spark, sf001, tmp_path, monkeypatch):
+    """Five outputs of a stream that was stopped and once failed midway, against one batch."""
+    data = tmp_path / "tables"
+    files = split_table(sf001, data, "fetch_log", 3)
+    copy_table(sf001, data, "cache_files")
+    copy_table(sf001, data, "universe_lines")
+    held = hold_back(files[1:], tmp_path)
+    out = str(tmp_path / "out")
+    streams.snapshot_stream(spark, str(data), out)
+    for away, home in held:
+        away.rename(home)
+
+    write = streams._write_batch
+
+    def fail_before_the_counters(part, path, batch_id):
+        if path.endswith("/items"):
+            raise OSError("disk full")
+        write(part, path, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", fail_before_the_counters)
+    with pytest.raises(Exception, match="disk full"):
+        streams.snapshot_stream(spark, str(data), out)
+    partial = streams.snapshot_results(spark, str(data), out)
+    first = pq.read_table(str(files[0])).num_rows
+    assert sum(r.feeds_total for r in partial.stats.collect()) == first
+    monkeypatch.setattr(streams, "_write_batch", write)
+    got = streams.snapshot_stream(spark, str(data), out)
+
+    log = spark.read.parquet(f"{sf001}/fetch_log.parquet")
+    inspected = FD.inspect_snapshots(FX.passing_fetches(log)).checkpoint()
+    prepared = I.prepare_entries(streams.snapshot_entries(inspected)).checkpoint()
+    classified = FX.classify_feeds(log, inspected, FX.entry_counts(prepared))
+    articles = I.build_articles(prepared)
+    assert rows_of(got.articles.collect()) == rows_of(articles.collect()) != []
+    assert rows_of(got.errors.collect()) == rows_of(FX.feed_errors(classified).collect())
+    stats = I.ingest_stats(jobs.url_list_stats(spark, sf001), classified, prepared)
+    assert rows_of(got.stats.collect()) == rows_of(stats.collect())
+    assert rows_of(got.state.collect()) == rows_of(jobs.merge_feed_state(spark, sf001).collect())
+    first = {}
+    for r in sorted(articles.collect(), key=lambda r: r.run_id):
+        first.setdefault((r.universe, r.article_key), (r.run_id, r.title, r.content))
+    assert {(r.universe, r.article_key): (r.run_id, r.title, r.content)
+            for r in got.history.collect()} == first
