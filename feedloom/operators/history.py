@@ -97,6 +97,18 @@ def active_window(hist: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
                     & (F.col("event_at") <= upper)))
 
 
+def sliding_windows(dated: DataFrame, days: int = 7) -> DataFrame:
+    """Each row once for every midnight (UTC) ``as_of`` whose active window holds it.
+
+    ``dated`` has ``event_at``. Filtered by one ``as_of``, the result is that of
+    :func:`active_window`; a row is repeated ``days`` times and nothing is shuffled.
+    """
+    day = 86_400_000_000
+    first = F.ceil(F.unix_micros("event_at") / day)
+    return (dated.withColumn("as_of", F.explode(F.sequence(first, first + days - 1)))
+            .withColumn("as_of", F.timestamp_micros(F.col("as_of") * day)))
+
+
 def recent_history(history: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """:func:`active_window` of the appended history.
 

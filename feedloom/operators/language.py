@@ -8,6 +8,10 @@ it needs no join with the training data. A blank title gets ('', 0.0).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Protocol
+
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -65,3 +69,37 @@ def detect_language(df: DataFrame, model: PipelineModel | None, text_col: str =
     out = scored.withColumn("lang", F.when(blank, F.lit("")).otherwise(lang)) \
                 .withColumn("lang_score", F.when(blank, F.lit(0.0)).otherwise(F.array_max(probs)))
     return out.drop("tokens", "features", "rawPrediction", "probability", "prediction", "label")
+
+
+class LanguageModel(Protocol):
+    """Any language identifier a user brings along."""
+
+    def predict(self, text: str) -> tuple[str | None, float]:
+        """The best label, with or without a leading ``__label__``, and its score."""
+
+
+def tag_with_model(df: DataFrame, path: str | None, load: Callable[[str], LanguageModel],
+                   text_col: str = "title") -> DataFrame:
+    """Add ``lang`` and ``lang_score`` from a user's own model file.
+
+    ``load`` is called with the path in each task, which must be able to read it; the model is
+    then asked once for each text, stripped of outer white space. A blank text, or one for
+    which the model has no label, gets lang '' and lang_score 0.0. A missing path is an error
+    before anything is read.
+    """
+    if not path:
+        raise ValueError("language detection needs the path of a model")
+
+    def answer(model: LanguageModel, text: str | None) -> tuple[str, float]:
+        label, score = model.predict(text.strip()) if text and text.strip() else (None, 0.0)
+        return (label.removeprefix("__label__"), float(score)) if label else ("", 0.0)
+
+    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = load(path)
+        for texts in batches:
+            yield pd.DataFrame([answer(model, t) for t in texts], columns=["lang", "lang_score"])
+
+    # Deterministic in fact; marked otherwise so the optimizer never asks twice.
+    udf = F.pandas_udf(tag, "lang string, lang_score double").asNondeterministic()
+    tagged = df.drop("lang", "lang_score").withColumn("_answer", udf(F.col(text_col)))
+    return tagged.select("*", "_answer.lang", "_answer.lang_score").drop("_answer")
