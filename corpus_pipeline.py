@@ -8,6 +8,9 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,29 @@ from feedloom.llm.jobs import tokenizer_file
 from feedloom.session import fresh_dir
 
 
+OWN = ("doc_id", "text", "lang", "n_chars")
+
+
+def apart(stage: Callable) -> Callable:
+    """The stage on ``OWN`` alone; other columns travel in a struct.
+
+    An input column may thus have the name of any column that an operator adds.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        own = [c for c in docs.columns if c in OWN]
+        others = [c for c in docs.columns if c not in OWN]
+        packed = docs.select(*own, F.struct(F.lit(True).alias("_row_"), *[
+            F.col(f"`{c}`") for c in others]).alias("_others_"))
+        kept = stage(spark, packed, tables_dir)
+        new = [c for c in kept.columns if c not in packed.columns]
+        return kept.select(*[F.col(c) if c in OWN else F.col("_others_")[c].alias(c)
+                             for c in docs.columns if c not in new], *new)
+
+    return run_stage
+
+
+@apart
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter and name the language where it is missing.
 
@@ -27,6 +53,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .withColumn("lang", F.coalesce("lang", named)).select(docs.columns))
 
 
+@apart
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
@@ -45,6 +72,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .dropDuplicates(["_key_"]).select(docs.columns))
 
 
+@apart
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
@@ -52,6 +80,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
         docs.columns)
 
 
+@apart
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mark in place of every secret."""
     found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
@@ -60,8 +89,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
             .select(docs.columns))
 
 
+@apart
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add ``n_tokens`` and ``ids`` of each text, in place of input columns so named."""
     return bpe.encode(docs, tokenizer_file())
 
 

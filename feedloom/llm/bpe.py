@@ -29,8 +29,9 @@ from feedloom.llm.batches import add_columns
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Encoded chunks that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+#: Bytes of encoded chunks that a task remembers before it starts afresh, with some for each
+#: chunk itself. Long chunks hardly ever return and are not remembered.
+REMEMBERED, CHUNK_BYTES, LONGEST = 80_000_000, 200, 100
 
 
 def byte_letters() -> list[str]:
@@ -83,6 +84,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
+        self.held = 0
         self.v = vocabulary
         self.known = {t.decode("latin-1"): i for t, i in vocabulary.vocab.items()}
         self.names = {i: t for t, i in self.known.items()}
@@ -180,7 +182,12 @@ class Encoder(dict):
         else:
             ids = [i for word in words for i in self.tokens(word.encode().decode("latin-1"))]
             packed = np.array(ids, "<u4").tobytes()
-        self[chunk] = packed
+        if len(chunk) <= LONGEST:
+            self.held += CHUNK_BYTES + len(chunk) + len(packed)
+            if self.held > REMEMBERED:
+                self.clear()
+                self.held = CHUNK_BYTES + len(chunk) + len(packed)
+            self[chunk] = packed
         return packed
 
     def plain(self, text: str) -> bytes:
@@ -200,8 +207,6 @@ class Encoder(dict):
         """Ids of a whole text, packed like those of a word."""
         if not text:
             return b""
-        if len(self) > REMEMBERED:
-            self.clear()
         if self.added is None:
             return self.plain(text)
         return b"".join(np.array([self.v.added[part]], "<u4").tobytes() if k % 2

@@ -22,6 +22,8 @@ from feedloom.llm.batches import ALPHANUMERIC, add_columns, blocks, word_runs
 
 #: Item words that one pass over the documents looks for; more take more passes.
 BLOCK_WORDS = 2_000_000
+#: Places where a window may begin that are checked at once.
+CANDIDATES = 500_000
 
 
 def windows(items: pa.Table, size: int) -> dict:
@@ -92,12 +94,8 @@ def expand(start: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return source, np.arange(len(source)) - before[source] + start[which][source]
 
 
-def find(texts: pa.Array, index: dict) -> list:
-    """Word count, places of hit words and items found, for every text."""
-    runs, start = word_runs(texts, ALPHANUMERIC)
-    word = np.asarray(pc.fill_null(pc.index_in(runs, index["vocabulary"]), -1))[0::2]
-    has = np.append(np.diff(index["window_start"]) > 0, False)   # -1: not an item word
-    at = np.flatnonzero(has[word])
+def verified(at: np.ndarray, word: np.ndarray, start: np.ndarray, index: dict) -> tuple:
+    """Begin, window, text and length of the windows whose rarest word is at one of the places."""
     source, entry = expand(index["window_start"], word[at])
     window = index["window"][entry]
     begin = at[source] - index["place"][entry]
@@ -109,14 +107,30 @@ def find(texts: pa.Array, index: dict) -> list:
         wanted = index["words"][window, k]
         same = (wanted < 0) | (word[np.minimum(begin + k, len(word) - 1)] == wanted)
         begin, window, text, length = (x[same] for x in (begin, window, text, length))
+    return begin, window, text, length
+
+
+def find(texts: pa.Array, index: dict) -> list:
+    """Word count, places of hit words and items found, for every text."""
+    runs, start = word_runs(texts, ALPHANUMERIC)
+    word = np.asarray(pc.fill_null(pc.index_in(runs, index["vocabulary"]), -1))[0::2]
+    has = np.append(np.diff(index["window_start"]) > 0, False)   # -1: not an item word
+    at = np.flatnonzero(has[word])
     cover = np.zeros(len(word) + 1, np.int64)
-    np.add.at(cover, begin, 1)
-    np.add.at(cover, begin + length, -1)
+    found = [np.zeros((2, 0), np.int64)]
+    # A few words in ever new order make very many candidates; they are checked piece by piece.
+    piece = np.cumsum(np.diff(index["window_start"])[word[at]]) // CANDIDATES
+    for places in np.split(at, np.flatnonzero(np.diff(piece)) + 1):
+        begin, window, text, length = verified(places, word, start, index)
+        np.add.at(cover, begin, 1)
+        np.add.at(cover, begin + length, -1)
+        pairs = np.unique(np.stack([text, window]), axis=1)
+        source, entry = expand(index["owner_start"], pairs[1])
+        found.append(np.unique(np.stack([pairs[0][source], index["owner"][entry]]), axis=1))
     hit = np.flatnonzero(np.cumsum(cover) > 0)
     hit_start = np.searchsorted(hit, start)
     hit_in = hit - np.repeat(start[:-1], np.diff(hit_start))
-    source, entry = expand(index["owner_start"], window)
-    found = np.unique(np.stack([text[source], index["owner"][entry]]), axis=1)
+    found = np.unique(np.concatenate(found, axis=1), axis=1)
     item_start = np.searchsorted(found[0], np.arange(len(texts) + 1))
     names = pa.array([index["items"][k] for k in found[1]], pa.string())
     return [pa.array(np.diff(start)),

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -34,14 +35,20 @@ def mapped_array(path: str, dtype: str) -> np.ndarray:
     """A stored array mapped into memory.
 
     Where the shared folder is mounted, its file is mapped in place. From another
-    store it is first copied to a local file without a name, which goes with the array.
+    store it is first copied to a temporary local file, whose space goes with the array.
     """
     store, name = shared_path(path)
     if store.get_file_info(name).size == 0:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(name, dtype, "r")
-    with tempfile.TemporaryFile() as copy, store.open_input_stream(name, compression=None) as f:
+        return _mapped(name, dtype)
+    with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(name, compression=None) as f:
         shutil.copyfileobj(f, copy, 1 << 22)
         copy.flush()
-        return np.memmap(copy, dtype, "r")
+        return _mapped(copy.name, dtype)
+
+
+def _mapped(name: str, dtype: str) -> np.ndarray:
+    """A local file mapped into memory. The file is closed again, so any number can be mapped."""
+    with pa.memory_map(name) as file:
+        return np.frombuffer(file.read_buffer(), dtype)

@@ -8,14 +8,15 @@ trained on a small table of labelled blocks keeps the article's blocks.
 
 from __future__ import annotations
 
-import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedloom.functions.text import unescape
 from feedloom.llm.batches import add_columns
 
 #: Elements whose content is never text of the page.
@@ -93,6 +94,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[int]]:
     """
     blocks: list[Block] = []
     opened: list[tuple[str, int, int]] = []
+    open_names = Counter()
     outer_marks = [0]
     area, mark, in_link, run, linked = PLAIN, 0, False, [], 0
 
@@ -107,7 +109,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[int]]:
     def say(piece):
         nonlocal linked
         if piece:
-            piece = html.unescape(piece) if "&" in piece else piece
+            piece = unescape(piece)
             run.append(piece)
             if in_link:
                 linked += len(piece.split())
@@ -128,13 +130,14 @@ def text_blocks(page: str) -> tuple[list[Block], list[int]]:
             continue
         close()
         if match[2]:
-            for k in range(len(opened) - 1, -1, -1):
-                if opened[k][0] == tag:
-                    area, mark = opened[k][1:]
-                    del opened[k:]
+            while open_names[tag]:
+                name, area, mark = opened.pop()
+                open_names[name] -= 1
+                if name == tag:
                     break
         elif tag not in VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
             opened.append((tag, area, mark))
+            open_names[tag] += 1
             area, marked = area_of(tag, match[4], area)
             if marked:
                 outer_marks.append(mark)

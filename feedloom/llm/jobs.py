@@ -104,19 +104,21 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = simhash.with_next(table(spark, tables_dir, "documents", "doc_id", "text"),
                               "doc_id", "text")
     text, other = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
-    edited = pairs.select(F.col("key").alias("doc_id"), "next_key", text.alias("text"),
+    # Ids may be null or repeat, so every row gets a number of its own.
+    edited = pairs.select(F.monotonically_increasing_id().alias("row"),
+                          F.col("key").alias("doc_id"), "next_key", text.alias("text"),
                           simhash.splice(text, other).alias("edited"))
     version = lambda name, column, digest: F.struct(
         F.lit(name).alias("version"), F.col(column).alias("text"), digest.alias("sha256"))
-    texts = edited.select("doc_id", "next_key", F.length("text").cast("bigint").alias("n_chars"),
+    texts = edited.select("row", "doc_id", "next_key", F.length("text").cast("bigint").alias("n_chars"),
                           F.explode(F.array(
                               version("own", "text", F.lit(None).cast("string")),
                               version("edited", "edited", F.sha2("edited", 256)))).alias("v"))
-    keys = ["doc_id", "next_key", "n_chars", "version", "sha256"]
-    prints = simhash.fingerprints(texts.select("doc_id", "next_key", "n_chars", "v.*"), keys)
+    row = ["row", "doc_id", "next_key", "n_chars"]
+    prints = simhash.fingerprints(texts.select(*row, "v.*"), [*row, "version", "sha256"])
     pick = lambda name, column: F.max(F.when(F.col("version") == name, F.col(column)))
     # A row a document from here on: numbers, without texts.
-    rows = prints.groupBy("doc_id", "next_key", "n_chars").agg(
+    rows = prints.groupBy(*row).agg(
         pick("edited", "sha256").alias("edited_sha256"), pick("own", "fp").alias("fp"),
         pick("edited", "fp").alias("edited_fp")).checkpoint()
     after = rows.groupBy(F.col("doc_id").alias("next_key")).agg(F.max("fp").alias("next_fp"))

@@ -31,6 +31,21 @@ PIECE = r"[A-Za-z0-9+_=-]{20,}"
 SPAN = "struct<start:int,kind:string,end:int,value:string>"
 
 
+def with_value(value: Column, use) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into blocks, about as many as a block has items."""
+    def cut(a: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(a))).cast("int")
+        return F.when(F.size(a) > 0, F.transform(
+            F.sequence(F.lit(0), F.size(a) - 1, width), lambda k: F.slice(a, k + 1, width)))
+
+    return F.coalesce(with_value(items, cut), F.array())
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches as an array of (start, kind, end, value), positions in code points.
 
@@ -38,7 +53,8 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{SPAN}>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(acc: Column, piece: Column) -> Column:
         begin = acc["at"] + F.length(piece["gap"])
@@ -49,8 +65,19 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
             piece["match"].isNotNull(), F.concat(acc["found"], F.array(span)))
             .otherwise(acc["found"]).alias("found"))
 
-    return (F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda a: a["found"]))
-            .otherwise(F.array().cast(f"array<{SPAN}>")))
+    def join(acc: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct(
+            (acc["at"] + s["start"]).alias("start"), s["kind"].alias("kind"),
+            (acc["at"] + s["end"]).alias("end"), s["value"].alias("value")))
+        return F.struct((acc["at"] + block["at"]).alias("at"),
+                        F.concat(acc["found"], F.array(moved)).alias("found"))
+
+    # Every step copies the list it adds to, so lists are kept short: first within blocks.
+    found = F.aggregate(
+        F.transform(in_blocks(pieces), lambda block: F.aggregate(block, start, step)),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found")),
+        join, lambda a: F.flatten(a["found"]))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def secret_value(match: Column) -> Column:
@@ -88,9 +115,15 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     return both.select(F.explode(tagged).alias("row")).select("row.*")
 
 
-def state(value: Column, at: Column) -> Column:
-    """Number of the character at a position; 0 for one outside the alphabet."""
-    return F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1)))
+def states(value: Column) -> Column:
+    """Number of each character in the alphabet, from 1; 0 for one outside it."""
+    return F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+
+def state_pairs(value: Column, use) -> Column:
+    """``use(a, b)`` for each two neighbouring characters, as their numbers."""
+    return with_value(states(value), lambda s: F.zip_with(
+        F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s) - 1), use))
 
 
 def train(samples: DataFrame, random_share: float = 0.5, ordinary_share: float = 0.02) -> list[float]:
@@ -104,10 +137,9 @@ def train(samples: DataFrame, random_share: float = 0.5, ordinary_share: float =
     Without samples all are 0.
     """
     pairs = (samples.filter(F.length("value") > 1)
-             .select("value", "secret",
-                     F.explode(F.sequence(F.lit(2), F.length("value"))).alias("i"))
-             .groupBy("secret", state(F.col("value"), F.col("i") - 1).alias("a"),
-                      state(F.col("value"), F.col("i")).alias("b")).count())
+             .select("secret", F.explode(state_pairs(F.col("value"), lambda a, b: F.struct(
+                 a.alias("a"), b.alias("b")))).alias("pair"))
+             .groupBy("secret", "pair.a", "pair.b").count())
     uniform = {True: random_share, False: ordinary_share}
     counts = {True: {}, False: {}}
     for row in pairs.filter("secret is not null").collect():
@@ -127,14 +159,8 @@ def train(samples: DataFrame, random_share: float = 0.5, ordinary_share: float =
 def likelihood_ratio(value: Column, model: list[float]) -> Column:
     """How much likelier a value's characters follow each other in secrets (logarithm)."""
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
-    return F.aggregate(
-        F.sequence(F.lit(2), F.greatest(F.lit(2), F.length(value))), F.lit(0.0),
-        lambda total, i: total + F.get(table, state(value, i - 1) * STATES + state(value, i)))
-
-
-def with_value(value: Column, use) -> Column:
-    """``use(value)``, where the value is computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(state_pairs(value, lambda a, b: a * STATES + b), F.lit(0.0),
+                       lambda total, pair: total + F.get(table, pair))
 
 
 def random_part(span: Column, model: list[float], least_ratio: float) -> Column:
@@ -180,9 +206,15 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text",
     looks_random = lambda s: s["value"].rlike("^" + mixed) & (
         likelihood_ratio(s["value"], model) >= least_ratio * F.length(s["value"]))
 
+    overlap = lambda a, b: (b["start"] < a["end"]) & (a["start"] < b["end"])
+
     def apart(spans: Column, taken: str) -> Column:
-        return F.filter(spans, lambda r: ~F.exists(taken, lambda b: (
-            b["start"] < r["end"]) & (r["start"] < b["end"])))
+        # Whole blocks are passed over if nothing in them can overlap.
+        reach = F.transform(in_blocks(F.col(taken)), lambda block: F.struct(
+            F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"),
+            block.alias("spans")))
+        return with_value(reach, lambda blocks: F.filter(spans, lambda r: ~F.exists(
+            blocks, lambda b: overlap(r, b) & F.exists(b["spans"], lambda s: overlap(r, s)))))
 
     parts = F.filter(
         F.transform(matches(source, RANDOM, "random"),
