@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import mmap
 import re
 import shutil
+import sys
 import tempfile
 import uuid
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import fs
 
 
@@ -49,6 +50,10 @@ def mapped_array(path: str, dtype: str) -> np.ndarray:
 
 
 def _mapped(name: str, dtype: str) -> np.ndarray:
-    """A local file mapped into memory. The file is closed again, so any number can be mapped."""
-    with pa.memory_map(name) as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+    """A local file mapped into memory.
+
+    From Python 3.13 on the file is closed again, so any number can be mapped.
+    """
+    closed = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+    with open(name, "rb") as file:
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **closed), dtype)
