@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import with_entry_date
-from feedloom.functions.keys import article_key as key_expr
 from feedloom.functions.text import clean_html as clean_expr
 from feedloom.operators import entries as E
 from feedloom.operators import fetches as FX
