@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dates import utc_day
 from feedloom.functions.text import WORD, WS, words
-from feedloom.session import shared_dir
+from feedloom.session import stored
 
 SENTENCE = r"[^.!?]+[.!?]*"
 
@@ -208,16 +208,15 @@ def assign_articles(docs: DataFrame, terms: DataFrame, centroids: DataFrame,
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """Label every node ``(universe, article_key)`` with the smallest key of its component.
 
-    Min-label propagation with pointer jumping (after Kiveris et al.), run to
-    the fixed point. Each round is checkpointed to the shared checkpoint folder
-    to cut lineage; reaching ``max_rounds`` raises instead of returning a
-    partial answer.
+    Each round, a node takes its neighbours' smallest label and offers it to the
+    node that its old label names; then labels jump to the label of the node they
+    name (after Zhang et al.). Even long chains need few rounds that way. Each round
+    is stored in the shared checkpoint folder; reaching ``max_rounds`` raises instead
+    of returning a partial answer.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    both = (edges.select("universe", F.col("a").alias("src"), F.col("b").alias("dst"))
-            .union(edges.select("universe", F.col("b").alias("src"), F.col("a").alias("dst")))
-            .checkpoint())
+    both = stored(edges.select("universe", F.col("a").alias("src"), F.col("b").alias("dst"))
+                  .union(edges.select("universe", F.col("b").alias("src"), F.col("a").alias("dst"))),
+                  "edges")
     labels = nodes.select("universe", "article_key", F.col("article_key").alias("label"))
     for _ in range(max_rounds):
         nbr = (both.join(labels.withColumnRenamed("article_key", "dst"), ["universe", "dst"])
@@ -226,11 +225,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                             ["universe", "article_key"], "left")
                 .select("universe", "article_key", F.col("label").alias("prev"),
                         F.least("label", "nbr").alias("label")))
+        offer = (step.groupBy("universe", F.col("prev").alias("article_key"))
+                 .agg(F.min("label").alias("offer")))
+        step = (step.join(offer, ["universe", "article_key"], "left")
+                .withColumn("label", F.least("label", "offer")).drop("offer"))
         hop = step.select("universe", F.col("article_key").alias("label"),
                           F.col("label").alias("hop"))
-        jumped = (step.join(hop, ["universe", "label"], "left")
-                  .select("universe", "article_key", "prev",
-                          F.least("label", "hop").alias("label"))).checkpoint()
+        jumped = stored(step.join(hop, ["universe", "label"], "left")
+                        .select("universe", "article_key", "prev",
+                                F.least("label", "hop").alias("label")), "labels")
         changed = jumped.filter(F.col("label") != F.col("prev")).count()
         labels = jumped.drop("prev")
         if changed == 0:

@@ -60,6 +60,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, to cut its lineage in a loop.
+
+    A checkpoint would keep Spark's estimate of the size, which every join multiplies. After
+    about ten rounds that number is so long that planning stands still. A written table has
+    its real size, which also lets Spark choose its joins well.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one task per core.
 

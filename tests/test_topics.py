@@ -10,6 +10,7 @@ import pytest
 
 import reference as R
 from feedloom.operators import history as H
+from feedloom.operators.topics import connected_components
 from feedloom.plans import jobs
 from feedloom.plans.topics import TopicRefresh
 
@@ -138,3 +139,14 @@ def test_trends(refresh, expected, window):
         base = sum(daily.get((u, c, d - timedelta(days=i)), 0) for i in range(1, 8)) / 7
         assert got[(u, c, d)][0] == n and R.within(got[(u, c, d)][1], base)
     assert len(got) == len(daily)
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    keys = [f"{k * 37 % 1009:04d}" for k in range(400)]
+    links = [("u", a, b) for a, b in zip(keys, keys[1:])] + [("v", "0001", "0000")]
+    found = connected_components(
+        spark.createDataFrame([("u", k) for k in keys] + [("v", "0000"), ("v", "0001"), ("v", "2")],
+                              "universe string, article_key string"),
+        spark.createDataFrame(links, "universe string, a string, b string"), max_rounds=12)
+    assert sorted((r.universe, r.article_key, r.label) for r in found.collect()) == sorted(
+        [("u", k, "0000") for k in keys] + [("v", "0000", "0000"), ("v", "0001", "0000"), ("v", "2", "2")])
