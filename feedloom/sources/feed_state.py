@@ -165,15 +165,21 @@ def conditional_hit_rate(state: DataFrame, fetches: DataFrame) -> DataFrame:
     """Share of conditional requests answered 304, per (universe, run_id).
 
     A fetch was conditional when its URL had a non-empty validator in the
-    state before its run.
+    state before its run: from the newest response of earlier runs that carried
+    one, or else from the saved state.
     """
-    before = (state_timeline(state, fetches)
-              .filter(nonempty(F.col("before_etag")) | nonempty(F.col("before_modified")))
-              .select("universe", "run_id", "url", F.lit(True).alias("conditional")))
-    joined = fetches.join(before, ["universe", "run_id", "url"], "left")
-    agg = (joined.groupBy("universe", "run_id")
-           .agg(F.count_if(F.col("conditional").isNotNull()).alias("sent"),
-                F.count_if(F.col("conditional").isNotNull() & (F.col("status") == 304))
-                .alias("hits")))
-    return agg.withColumn("hit_rate", F.when(F.col("sent") > 0,
-                                             F.col("hits") / F.col("sent")))
+    carried = nonempty(F.col("etag")) | nonempty(F.col("modified"))
+    per_run = (fetches.groupBy("universe", "url", "run_id")
+               .agg(F.count("*").alias("fetches"),
+                    F.count_if(F.col("status") == 304).alias("unchanged"),
+                    F.max(carried).alias("carried")))
+    earlier = (Window.partitionBy("universe", "url").orderBy("run_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    saved = state.filter(carried).select("universe", "url", F.lit(True).alias("saved"))
+    conditional = F.coalesce("had", "saved", F.lit(False))
+    sent = (per_run.withColumn("had", F.nullif(F.max("carried").over(earlier), F.lit(False)))
+            .join(saved, ["universe", "url"], "left")
+            .groupBy("universe", "run_id")
+            .agg(F.sum(F.when(conditional, F.col("fetches")).otherwise(0)).alias("sent"),
+                 F.sum(F.when(conditional, F.col("unchanged")).otherwise(0)).alias("hits")))
+    return sent.withColumn("hit_rate", F.when(F.col("sent") > 0, F.col("hits") / F.col("sent")))
