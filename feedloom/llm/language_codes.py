@@ -8,8 +8,6 @@ much as its classifier is sure. If two codewords come close, the text is flagged
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 import regex
@@ -57,7 +55,8 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
         drawn = random.integers(0, 2, (languages, bits), dtype=np.int8)
         if (drawn.min(axis=0) == drawn.max(axis=0)).any():
             continue
-        apart = min(int((a != b).sum()) for a, b in combinations(drawn, 2))
+        signs = 2.0 * drawn - 1
+        apart = int((bits - (signs @ signs.T)[np.triu_indices(languages, 1)].max()) / 2)
         if apart > least:
             best, least = drawn, apart
     return best

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import add_columns
-from feedloom.operators.topics import connected_components
+from feedloom.llm.components import components, look_up
 from feedloom.session import shared_dir
 
 #: Fingerprints compared with each other in one piece of work; larger anchors are split.
@@ -198,11 +198,6 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                           "text", shingle).drop("text").checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("id")).filter("id is not null")
     links = close_links(distinct, max_bits).checkpoint()
-    ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    one_space = F.lit("").alias("universe")
-    groups = connected_components(ends.select(one_space, F.col("id").alias("article_key")),
-                                  links.select(one_space, "a", "b"))
-    component = (distinct.join(groups.select(F.col("article_key").alias("id"), "label"),
-                               "id", "left")
+    component = (distinct.join(components(links), "id", "left")
                  .select("fp", F.coalesce("label", "id").alias("component_id")))
-    return prints.join(component, "fp", "left").select("doc_id", "fp", "component_id")
+    return look_up(prints, "fp", component, "doc_id").select("doc_id", "fp", "component_id")

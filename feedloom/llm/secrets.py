@@ -241,14 +241,26 @@ def span_list(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each span, or run of overlapping spans, replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(
-            s["start"] < acc["at"], acc["out"]).otherwise(
-            F.concat(acc["out"], gap, F.lit(mark))).alias("out"))
-
+    def mask(acc: Column, block: Column) -> Column:
+        """Add the text up to the end of a block of spans, masked."""
+        begin = acc["at"]
+        end = F.greatest(begin, F.array_max(block["end"]))
+
+        def within(piece: Column) -> Column:
+            def step(done: Column, s: Column) -> Column:
+                gap = F.substring(piece, done["at"] - begin + 1, s["start"] - done["at"])
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
+                    s["start"] < done["at"], done["out"]).otherwise(
+                    F.concat(done["out"], gap, F.lit(mark))).alias("out"))
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("out")), step)
+
+        masked = with_value(F.substring(text, begin + 1, end - begin), within)
+        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(masked["out"])).alias("out"))
+
+    # Every step copies what it adds to and counts from the start of its string, so both are
+    # kept short: a block of spans works on its own piece of the text.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, step, lambda a: F.concat(a["out"], F.substring(
+        in_blocks(spans), start, mask, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(
             text, a["at"] + 1, F.length(text))))).otherwise(text)

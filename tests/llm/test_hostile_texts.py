@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedloom.llm import bpe, decontaminate, html_blocks, jobs, secrets
@@ -103,3 +104,19 @@ def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path, name):
     assert found["secret scans"][3].text == "The [secret] is here."
     ids = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()}
     assert all(r.n_tokens == len(r.ids) // 4 > 0 and r[name] == 70 + k for k, r in ids.items())
+
+
+def test_masking_many_spans(spark):
+    # Overlapping, touching and separate spans; made up for the test.
+    text = "é" + "abcdefghij" * 20_000
+    starts = [k * 9 + (k % 3) for k in range(20_000)]
+    spans = [(s, "hex", s + 3 + 9 * (s % 7 == 0), "") for s in starts]
+    want, at = [], 0
+    for start, _, end, _ in spans:
+        if start >= at:
+            want += [text[at:start], "[secret]"]
+        at = max(at, end)
+    docs = spark.createDataFrame([(text, spans), (text, []), (None, None)],
+                                 f"text string, spans array<{secrets.SPAN}>")
+    found = docs.select(secrets.redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert [r.clean for r in found] == ["".join(want) + text[at:], text, None]
