@@ -65,9 +65,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     # A row for each text, then for each group.
     ids = keyed.groupBy("_key_").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("id"))
     first = (groups.select(F.col("doc_id").alias("_key_"), "component_id").distinct()
-             .join(ids, "_key_").groupBy("component_id").agg(F.min(F.struct("id", "_key_")).alias("f"))
+             .join(ids.hint("merge"), "_key_").groupBy("component_id")
+             .agg(F.min(F.struct("id", "_key_")).alias("f"))
              .select(F.col("f.id.doc_id").alias("_id_"), F.col("f._key_").alias("_first_")))
-    return (keyed.join(first, (F.col("_key_") == F.col("_first_"))
+    return (keyed.join(first.hint("merge"), (F.col("_key_") == F.col("_first_"))
                        & F.col("doc_id").eqNullSafe(F.col("_id_")))
             .dropDuplicates(["_key_"]).select(docs.columns))
 

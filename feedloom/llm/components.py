@@ -16,11 +16,11 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, deal_by: str) -> DataFr
 
     Very many rows may have the same key. They are dealt into shares by ``deal_by``, and the
     answer is fetched once for each key and share, so no task gets all rows of a key. Keys
-    that ``table`` lacks give nulls.
+    that ``table`` lacks give nulls. Both sides may be large, so neither is broadcast.
     """
     dealt = rows.withColumn("_share_", F.pmod(F.xxhash64(deal_by), F.lit(SHARES)))
-    answers = dealt.select(key, "_share_").distinct().join(table, key, "left")
-    return dealt.join(answers, [key, "_share_"], "left").drop("_share_")
+    answers = dealt.select(key, "_share_").distinct().join(table.hint("merge"), key, "left")
+    return dealt.join(answers.hint("merge"), [key, "_share_"], "left").drop("_share_")
 
 
 def components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -37,10 +37,10 @@ def components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     for _ in range(max_rounds):
         named = labels.select(F.col("id").alias("near"), "label")
         nearest = look_up(both, "near", named, "id").groupBy("id").agg(F.min("label").alias("least"))
-        step = (labels.join(nearest, "id")
+        step = (labels.join(nearest.hint("merge"), "id")
                 .select("id", F.col("label").alias("old"), F.least("label", "least").alias("label")))
         offers = step.groupBy(F.col("old").alias("id")).agg(F.min("label").alias("offer"))
-        step = step.join(offers, "id", "left").select(
+        step = step.join(offers.hint("merge"), "id", "left").select(
             "id", "old", F.least("label", "offer").alias("label"))
         hops = step.select(F.col("id").alias("label"), F.col("label").alias("hop"))
         moved = stored(look_up(step, "label", hops, "id")

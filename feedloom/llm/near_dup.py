@@ -130,8 +130,9 @@ def close_links(prints: DataFrame, max_bits: int = 3, tile: int = TILE) -> DataF
                      batch.column(1).take(pa.array(row + start))], names=["anchor", "id", "fp"])
 
     at = prints.select("id", "fp").mapInArrow(spread, "anchor bigint, id bigint, fp bigint")
-    # Anchors of a single fingerprint, nearly all of them, end here.
-    sizes = at.groupBy("anchor").count().filter("count > 1")
+    # Anchors of a single fingerprint, nearly all of them, end here. There are many more anchors
+    # than Spark expects from the size of the texts, so it is told not to broadcast them.
+    sizes = at.groupBy("anchor").count().filter("count > 1").hint("merge")
     tiles = F.ceil(F.col("count") / tile).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("tiles")).cast("int")
     dealt = (at.join(sizes, "anchor").withColumn("tiles", tiles).withColumn("own", own)
@@ -198,6 +199,6 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                           "text", shingle).drop("text").checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("id")).filter("id is not null")
     links = close_links(distinct, max_bits).checkpoint()
-    component = (distinct.join(components(links), "id", "left")
+    component = (distinct.join(components(links).hint("merge"), "id", "left")
                  .select("fp", F.coalesce("label", "id").alias("component_id")))
     return look_up(prints, "fp", component, "doc_id").select("doc_id", "fp", "component_id")
