@@ -20,7 +20,7 @@ from feedloom.operators import entries as E
 from feedloom.operators import fetches as FX
 from feedloom.operators import history as H
 from feedloom.operators import ingest as I
-from feedloom.session import fresh_dir, shared_dir, spread
+from feedloom.session import fresh_dir, limit_batches, shared_dir, spread
 from feedloom.sinks.files import read_written, write_partitioned
 from feedloom.sources import feed_state as ST
 from feedloom.sources import feeds as FD
@@ -32,6 +32,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """A table read as a file stream (the schema is taken from the table once)."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
+    limit_batches(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
