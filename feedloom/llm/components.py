@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.links import shortened
 from feedloom.session import stored
 
 #: Parts into which the rows of one key are dealt.
@@ -28,10 +29,13 @@ def components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
     In each round a node takes the smallest label of its neighbours, offers it to the node that
     its old label names, and then takes the label of the node that its new one names. Even long
-    chains need few rounds that way. Rounds are stored in the shared checkpoint folder. Without a fixed point after ``max_rounds`` it raises an error.
+    chains need few rounds that way, and fewer as links within a task are followed before the
+    first. Rounds are stored in the shared checkpoint folder. Without a fixed point after
+    ``max_rounds`` it raises an error.
     """
-    both = stored(links.select(F.col("a").alias("id"), F.col("b").alias("near"))
-                  .union(links.select("b", "a")), "links")
+    ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("near")),
+                             F.struct(F.col("b").alias("id"), F.col("a").alias("near"))))
+    both = stored(shortened(links).select(ends.alias("e")).select("e.*"), "links")
     labels = stored(both.groupBy("id").agg(F.min("near").alias("near"))
                     .select("id", F.least("id", "near").alias("label")), "labels")
     for _ in range(max_rounds):
